@@ -14,6 +14,7 @@ from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stockroom.operators import quality
 from stockroom.plans import catalogue, reports
 from stockroom.sources.tables import Tables, new_run_dir, register_view, write_parquet
 
@@ -100,3 +101,160 @@ def review_listing(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Review report: every review of a book by a known customer."""
     return _report(spark, data_dir, "review_listing", reports.review_listing,
                    reports.REVIEW_LISTING_LABELS, output_dir)
+
+
+# ---------------------------------------------------------------------------
+# Catalogue and stock queries
+# ---------------------------------------------------------------------------
+
+def book_stock_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per ISBN held in stock: stock lines, stores, copies and stock value."""
+    return catalogue.book_stock_totals(Tables(spark, data_dir))
+
+
+def book_genre_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per ISBN: its genre names as one ordered list."""
+    return catalogue.book_genre_lists(Tables(spark, data_dir))
+
+
+def book_publisher_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per ISBN: its publisher names as one ordered list."""
+    return catalogue.book_publisher_lists(Tables(spark, data_dir))
+
+
+def book_rating_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per book: linked reviews, ratings, sum, exact mean and display rating."""
+    return catalogue.book_rating_stats(Tables(spark, data_dir))
+
+
+def publisher_stock_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per publisher: titles, stocked titles, copies and stock value."""
+    return catalogue.publisher_stock_summary(Tables(spark, data_dir))
+
+
+def genre_stock_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per genre: titles, copies and stock value."""
+    return catalogue.genre_stock_summary(Tables(spark, data_dir))
+
+
+def unstocked_books(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Books that no store has a stock row for."""
+    return catalogue.unstocked_books(Tables(spark, data_dir))
+
+
+def empty_stores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stores without any stock row."""
+    return catalogue.empty_stores(Tables(spark, data_dir))
+
+
+def books_without_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Books with no linked review."""
+    return catalogue.books_without_reviews(Tables(spark, data_dir))
+
+
+def namesake_authors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Author ids sharing names and dates, which the author report merges."""
+    return catalogue.namesake_authors(Tables(spark, data_dir))
+
+
+def lookalike_books(spark: SparkSession, data_dir: str) -> DataFrame:
+    """ISBNs sharing all catalogue fields, which the book summary merges."""
+    return catalogue.lookalike_books(Tables(spark, data_dir))
+
+
+def customer_review_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per reviewing customer: reviews, mean rating, books reviewed, first and last review."""
+    return catalogue.customer_review_summary(Tables(spark, data_dir))
+
+
+def author_title_counts(spark: SparkSession, data_dir: str,
+                        as_of: str = reports.DEFAULT_AS_OF) -> DataFrame:
+    """Per author id: all linked titles, stocked titles and copies."""
+    return catalogue.author_title_counts(Tables(spark, data_dir), as_of)
+
+
+def top_authors_by_stock_value(spark: SparkSession, data_dir: str, n: int = 10,
+                               as_of: str = reports.DEFAULT_AS_OF) -> DataFrame:
+    """The n most valuable rows of the author report, ranked."""
+    return catalogue.top_authors_by_stock_value(Tables(spark, data_dir), n, as_of)
+
+
+def approx_titles_per_author(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The author report's title counts from mergeable distinct-count sketches."""
+    return catalogue.approx_titles_per_author(Tables(spark, data_dir))
+
+
+# ---------------------------------------------------------------------------
+# Data quality
+# ---------------------------------------------------------------------------
+
+def check_primary_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Key values held by more than one row, in every keyed table."""
+    return quality.check_primary_key(Tables(spark, data_dir))
+
+
+def check_foreign_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Child rows whose reference names no parent, across all declared references."""
+    return quality.check_foreign_key(Tables(spark, data_dir))
+
+
+def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
+    """NULLs in required columns."""
+    return quality.check_not_null(Tables(spark, data_dir))
+
+
+def check_isbn_length(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Books whose ISBN is not 13 characters (trailing spaces ignored)."""
+    return quality.check_isbn_length(Tables(spark, data_dir))
+
+
+def check_rating_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reviews rated outside 0..5."""
+    return quality.check_rating_range(Tables(spark, data_dir))
+
+
+def check_max_length(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Text values longer than their declared width."""
+    return quality.check_max_length(Tables(spark, data_dir))
+
+
+def apply_defaults_stock(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stock rows loaded without a quantity column, given the declared default 0."""
+    return quality.apply_defaults_stock(Tables(spark, data_dir))
+
+
+def check_move_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Problems in the raw move-request log, one row per (request, problem)."""
+    return quality.check_move_requests(Tables(spark, data_dir))
+
+
+def data_quality_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Failing rows and their share per table and rule."""
+    return quality.data_quality_scorecard(Tables(spark, data_dir))
+
+
+def load_bookshop_tables(spark: SparkSession, data_dir: str,
+                         output_dir: str | None = None) -> DataFrame:
+    """Validated load: clean and quarantined rows per table; returns failing rows per rule."""
+    return quality.load_bookshop_tables(spark, data_dir, output_dir)
+
+
+def checked_insert_stock(spark: SparkSession, data_dir: str,
+                         output_dir: str | None = None) -> DataFrame:
+    """Append the odd-quantity stock rows to a table of the others, only if all pass.
+
+    The stored table (rows with NULL or even quantity) is first written as a
+    table of its own in the work folder; the batch is then validated against
+    it and appended only when no batch row fails.
+    """
+    from pyspark.sql import functions as F
+
+    tables = Tables(spark, data_dir)
+    run = new_run_dir(spark, "checked_insert", output_dir)
+    stock = tables["stores_inventory"]
+    stored_dir = f"{run}/stores_inventory"
+    write_parquet(stock.where(F.col("quantity").isNull() | (F.col("quantity") % 2 == 0)),
+                  stored_dir)
+    batch = stock.where(F.col("quantity") % 2 != 0)
+    accepted, failing = quality.checked_insert(spark, batch, stored_dir, tables, f"{run}/batch")
+    return spark.createDataFrame([(accepted, failing)], "accepted boolean, failing_rows bigint")

@@ -32,6 +32,7 @@ class TableSpec:
     required: tuple[str, ...] = ()
     widths: dict[str, int] = field(default_factory=dict)
     references: tuple[Reference, ...] = ()
+    defaults: dict[str, object] = field(default_factory=dict)
 
     @property
     def columns(self) -> list[str]:
@@ -113,6 +114,7 @@ STORES_INVENTORY = TableSpec(
     required=("store_id", "isbn"),
     widths={"isbn": 13},
     references=(Reference("store_id", "stores", "id"), Reference("isbn", "books", "isbn13")),
+    defaults={"quantity": 0},
 )
 
 BOOK_AUTHORS = TableSpec(
