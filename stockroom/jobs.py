@@ -14,7 +14,7 @@ from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stockroom.operators import quality
+from stockroom.operators import quality, transfers
 from stockroom.plans import catalogue, reports
 from stockroom.sources.tables import Tables, new_run_dir, register_view, write_parquet
 
@@ -258,3 +258,114 @@ def checked_insert_stock(spark: SparkSession, data_dir: str,
     batch = stock.where(F.col("quantity") % 2 != 0)
     accepted, failing = quality.checked_insert(spark, batch, stored_dir, tables, f"{run}/batch")
     return spark.createDataFrame([(accepted, failing)], "accepted boolean, failing_rows bigint")
+
+
+# ---------------------------------------------------------------------------
+# Stock transfers
+# ---------------------------------------------------------------------------
+
+def move_book(spark: SparkSession, data_dir: str, from_store_id: int | None = None,
+              to_store_id: int | None = None, isbn: str | None = None,
+              quantity: int | None = 1, output_dir: str | None = None) -> DataFrame:
+    """Move copies of one ISBN between two stores; returns the new stock snapshot.
+
+    Without explicit parameters, the earliest logged move request (lowest
+    seq) supplies all four of them.  The status is written beside the new
+    snapshot (``outcome``) and logged.
+    """
+    from pyspark.sql import functions as F
+
+    tables = Tables(spark, data_dir)
+    if from_store_id is None or isbn is None:
+        first = tables["move_requests"].orderBy(F.col("seq").asc()).limit(1).collect()
+        if not first:
+            raise ValueError("no move request to take parameters from")
+        r = first[0]
+        from_store_id, to_store_id, isbn, quantity = (
+            r["from_store_id"], r["to_store_id"], r["isbn"], r["quantity"])
+    result = transfers.move_book(spark, tables["stores_inventory"], tables["stores"],
+                                 from_store_id, to_store_id, isbn, quantity,
+                                 new_run_dir(spark, "move_book", output_dir))
+    spark.sparkContext.setJobDescription(f"move_book: {result.status}")
+    return spark.read.schema(transfers.STOCK_SCHEMA).parquet(result.stock_path)
+
+
+def move_books_batch(spark: SparkSession, data_dir: str,
+                     output_dir: str | None = None) -> DataFrame:
+    """Apply all move requests in seq order; returns one status per request."""
+    run = transfers.batch_run(spark, Tables(spark, data_dir), data_dir, output_dir)
+    return run.outcomes(spark)
+
+
+def move_books_batch_stock(spark: SparkSession, data_dir: str,
+                           output_dir: str | None = None) -> DataFrame:
+    """The stock snapshot after all move requests."""
+    run = transfers.batch_run(spark, Tables(spark, data_dir), data_dir, output_dir)
+    return run.stock(spark)
+
+
+def request_precheck(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each request's source and destination looked up in the stock before any move."""
+    return transfers.request_precheck(Tables(spark, data_dir))
+
+
+def move_outcome_summary(spark: SparkSession, data_dir: str,
+                         output_dir: str | None = None) -> DataFrame:
+    """Requests and copies moved per source store and status."""
+    tables = Tables(spark, data_dir)
+    run = transfers.batch_run(spark, tables, data_dir, output_dir)
+    return transfers.move_outcome_summary(run.outcomes(spark), tables["move_requests"])
+
+
+def stock_snapshot_diff(spark: SparkSession, data_dir: str,
+                        output_dir: str | None = None) -> DataFrame:
+    """Stock lines inserted, deleted or updated by the batch of moves."""
+    tables = Tables(spark, data_dir)
+    run = transfers.batch_run(spark, tables, data_dir, output_dir)
+    return transfers.stock_snapshot_diff(transfers.initial_stock(tables["stores_inventory"]),
+                                         run.stock(spark))
+
+
+def stock_conservation_check(spark: SparkSession, data_dir: str,
+                             output_dir: str | None = None) -> DataFrame:
+    """Copies per requested ISBN before and after the batch, with its moves."""
+    tables = Tables(spark, data_dir)
+    run = transfers.batch_run(spark, tables, data_dir, output_dir)
+    return transfers.stock_conservation_check(
+        transfers.initial_stock(tables["stores_inventory"]), run.stock(spark),
+        run.outcomes(spark), tables["move_requests"])
+
+
+def _after_moves_report(spark: SparkSession, data_dir: str, name: str, build, labels,
+                        output_dir: str | None) -> DataFrame:
+    tables = Tables(spark, data_dir)
+    run = transfers.batch_run(spark, tables, data_dir, output_dir)
+    after = tables.with_table("stores_inventory", run.stock(spark))
+    df = build(after)
+    register_view(df, name, labels)
+    return write_report(spark, df, name, output_dir)
+
+
+def store_inventory_details_after_moves(spark: SparkSession, data_dir: str,
+                                        output_dir: str | None = None) -> DataFrame:
+    """The store detail report read from the stock snapshot written after the moves."""
+    return _after_moves_report(spark, data_dir, "store_inventory_details_after_moves",
+                               reports.store_inventory_details,
+                               reports.STORE_INVENTORY_DETAILS_LABELS, output_dir)
+
+
+def store_inventory_summary_after_moves(spark: SparkSession, data_dir: str,
+                                        output_dir: str | None = None) -> DataFrame:
+    """The store summary read from the stock snapshot written after the moves."""
+    return _after_moves_report(spark, data_dir, "store_inventory_summary_after_moves",
+                               reports.store_inventory_summary,
+                               reports.STORE_INVENTORY_SUMMARY_LABELS, output_dir)
+
+
+def move_books_incremental(spark: SparkSession, data_dir: str,
+                           split_at: str = "2026-07-01 00:00:00",
+                           output_dir: str | None = None) -> DataFrame:
+    """The requests applied in two runs (first half-year, then the rest); all outcomes."""
+    first, second = transfers.incremental_runs(spark, Tables(spark, data_dir), data_dir,
+                                               split_at, output_dir)
+    return first.outcomes(spark).unionByName(second.outcomes(spark))
