@@ -369,3 +369,70 @@ def move_books_incremental(spark: SparkSession, data_dir: str,
     first, second = transfers.incremental_runs(spark, Tables(spark, data_dir), data_dir,
                                                split_at, output_dir)
     return first.outcomes(spark).unionByName(second.outcomes(spark))
+
+
+def seed_random_stock(spark: SparkSession, data_dir: str, seed: int | None = None,
+                      output_dir: str | None = None) -> DataFrame:
+    """Every stock row with a random quantity 0..999, written once and read back.
+
+    Writing before returning fixes the draw: every later read of the result
+    sees the same quantities.
+    """
+    from stockroom.operators.seeding import seed_random_stock as seed_stock
+
+    df = seed_stock(Tables(spark, data_dir)["stores_inventory"], seed)
+    return write_report(spark, df, "seed_random_stock", output_dir)
+
+
+# ---------------------------------------------------------------------------
+# Streams: each job reads a table's files as a stream and returns the final result
+# ---------------------------------------------------------------------------
+
+def _stream_dir(spark: SparkSession, name: str, output_dir: str | None) -> str:
+    # A caller that wants to resume passes the same output_dir (which holds the checkpoint).
+    return f"{output_dir.rstrip('/')}/{name}" if output_dir else new_run_dir(spark, f"streams/{name}")
+
+
+def move_requests_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None,
+                         max_files_per_trigger: int | None = None) -> DataFrame:
+    """Move requests applied as they arrive, in seq order; one status per request."""
+    from stockroom.streaming.moves import move_requests_stream as run
+
+    return run(spark, data_dir, data_dir, _stream_dir(spark, "move_requests_stream", output_dir),
+               max_files_per_trigger)
+
+
+def check_move_requests_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None,
+                               max_files_per_trigger: int | None = None) -> DataFrame:
+    """Problems of arriving move requests, with a quarantine of the bad ones."""
+    from stockroom.streaming.requests import check_move_requests_stream as run
+
+    return run(spark, data_dir, data_dir,
+               _stream_dir(spark, "check_move_requests_stream", output_dir), max_files_per_trigger)
+
+
+def book_ratings_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None,
+                        max_files_per_trigger: int | None = None) -> DataFrame:
+    """Running rating count, sum and mean per book as reviews arrive."""
+    from stockroom.streaming.reviews import book_ratings_stream as run
+
+    return run(spark, data_dir, data_dir, _stream_dir(spark, "book_ratings_stream", output_dir),
+               max_files_per_trigger)
+
+
+def review_listing_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None,
+                          max_files_per_trigger: int | None = None) -> DataFrame:
+    """Review report rows appended as reviews arrive."""
+    from stockroom.streaming.reviews import review_listing_stream as run
+
+    return run(spark, data_dir, data_dir, _stream_dir(spark, "review_listing_stream", output_dir),
+               max_files_per_trigger)
+
+
+def review_ingest_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None,
+                         max_files_per_trigger: int | None = None) -> DataFrame:
+    """Arriving reviews checked into a clean table and a quarantine; returns the clean rows."""
+    from stockroom.streaming.reviews import review_ingest_stream as run
+
+    return run(spark, data_dir, data_dir, _stream_dir(spark, "review_ingest_stream", output_dir),
+               max_files_per_trigger)
