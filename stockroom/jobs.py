@@ -436,3 +436,29 @@ def review_ingest_stream(spark: SparkSession, data_dir: str, output_dir: str | N
 
     return run(spark, data_dir, data_dir, _stream_dir(spark, "review_ingest_stream", output_dir),
                max_files_per_trigger)
+
+
+def review_rating_model(spark: SparkSession, data_dir: str,
+                        output_dir: str | None = None) -> DataFrame:
+    """Fit the rating model on the training reviews, save it, and score the held-out reviews."""
+    from stockroom.operators import rating_model
+
+    reviews = Tables(spark, data_dir)["reviews"]
+    run = new_run_dir(spark, "review_rating_model", output_dir)
+    model = rating_model.fit_rating_model(reviews, f"{run}/model")
+    scored = rating_model.predict_ratings(model, rating_model.held_out_set(reviews))
+    return write_report(spark, scored, "review_rating_model", output_dir)
+
+
+def concurrent_stock_moves(spark: SparkSession, data_dir: str, shards: int = 4,
+                           output_dir: str | None = None) -> DataFrame:
+    """All move requests applied by several concurrent jobs owning disjoint ISBNs.
+
+    Returns one status per request (equal to the single batch job); the new
+    stock is the union of the shards' snapshots below the run folder.
+    """
+    tables = Tables(spark, data_dir)
+    target = new_run_dir(spark, "concurrent_moves", output_dir)
+    runs = transfers.concurrent_moves(spark, tables["stores_inventory"], tables["move_requests"],
+                                      tables["stores"], target, shards)
+    return transfers.union_runs(spark, runs, "outcomes")

@@ -468,3 +468,49 @@ def move_book(spark: SparkSession, stock: DataFrame, stores: DataFrame, from_sto
 
 
 STOCK_SCHEMA = S.STORES_INVENTORY.schema
+
+
+# ---------------------------------------------------------------------------
+# Several jobs moving stock at once
+# ---------------------------------------------------------------------------
+
+def isbn_shard(shards: int):
+    """The shard that owns an ISBN: a stable hash of its exact text."""
+    return F.pmod(F.xxhash64(F.col("isbn")), F.lit(shards))
+
+
+def concurrent_moves(spark: SparkSession, stock: DataFrame, requests: DataFrame,
+                     stores: DataFrame, target: str, shards: int = 4) -> list[MoveRun]:
+    """Apply the requests with ``shards`` independent jobs running at the same time.
+
+    Every move touches one ISBN, so the jobs split the work by owning
+    disjoint sets of ISBNs (a hash of the ISBN).  No two jobs ever read or
+    write the same stock row, so no copy is lost to a concurrent update, and
+    each job applies the overdraw rules to the rows it owns.  Each job writes
+    its own folder; the new stock table is the union of the shard folders and
+    counts as complete only when every shard has committed (``_SUCCESS``).
+    Jobs are submitted from separate threads and run concurrently on the
+    cluster.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    def one(j: int) -> MoveRun:
+        spark.sparkContext.setLocalProperty("spark.scheduler.pool", f"stock-moves-{j}")
+        return run_moves(spark, stock.where(isbn_shard(shards) == j),
+                         requests.where(isbn_shard(shards) == j), stores,
+                         f"{target}/shard-{j:03d}")
+
+    with ThreadPoolExecutor(max_workers=shards) as pool:
+        runs = list(pool.map(one, range(shards)))
+    missing = [r.path for r in runs if not is_complete(spark, r.path)]
+    if missing:
+        raise RuntimeError(f"shards did not commit: {missing}")
+    return runs
+
+
+def union_runs(spark: SparkSession, runs: list[MoveRun], part: str) -> DataFrame:
+    frames = [getattr(r, part)(spark) for r in runs]
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
