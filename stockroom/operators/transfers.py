@@ -22,21 +22,23 @@ when it held exactly ``n``) and the destination gains ``n`` (a row with
 A batch of requests is applied as if made one by one in ascending seq.
 Whether a request succeeds depends on the earlier ones, so the moves cannot
 be netted or summed with a window; but a move touches a single ISBN, so
-ISBNs are independent.  The batch is therefore one shuffle by ISBN of the
-stock rows and the requests together, sorted within partitions by (kind,
-seq), followed by a grouped Arrow function in iterator form that folds each
-ISBN's requests over that ISBN's stock.  The function streams the group in
-record batches; its state is one quantity per store holding the ISBN, so a
-hot ISBN costs time in one task but never memory proportional to its
-requests.
+ISBNs are independent.  The batch is therefore one shuffle of the stock
+rows and the requests together by a hash bucket of the ISBN, sorted within
+partitions by (bucket, isbn, kind, seq), followed by a grouped Arrow function
+in iterator form, one call per bucket, that folds each ISBN's requests over
+that ISBN's stock, ISBN after ISBN.  The function streams record batches; its
+state is one quantity per store holding the current ISBN, so a hot ISBN costs
+time in one task but never memory proportional to its requests.
 """
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from stockroom.operators.quality import requests_by_seq
@@ -67,6 +69,10 @@ FOLD_SCHEMA = T.StructType([
 
 STOCK_KIND, REQUEST_KIND = 0, 1
 
+# The fold runs in Python workers, which need not have this package installed:
+# ship the functions of this module with the task instead of by import name.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def decide(quantity, source, destination, dest_known: bool, stock: Mapping,
            ambiguous: set) -> str:
@@ -112,71 +118,98 @@ def _settle(distinct: dict) -> tuple[dict, set]:
     return stock, ambiguous
 
 
-def _fold_isbn(batches: Iterator[pa.RecordBatch], flush_rows: int = 8192
-               ) -> Iterator[pa.RecordBatch]:
-    """Fold one ISBN's requests over its stock; rows arrive sorted by (kind, seq)."""
-    distinct: dict = {}          # store id -> set of distinct quantities seen
-    stock: dict | None = None
-    ambiguous: set = set()
-    isbn = None
-    last_seq = None
-    out_seq: list = []
-    out_status: list = []
+class _Output:
+    """Fold output rows, buffered as columns and flushed as Arrow record batches."""
+
+    def __init__(self, flush_rows: int = 65536):
+        self.flush_rows = flush_rows
+        self.cols: tuple[list, ...] = ([], [], [], [], [], [])
+
+    def add(self, kind, store, isbn, quantity, seq, status) -> None:
+        for col, value in zip(self.cols, (kind, store, isbn, quantity, seq, status)):
+            col.append(value)
 
-    def outcomes() -> pa.RecordBatch:
-        n = len(out_seq)
+    def full(self) -> bool:
+        return len(self.cols[0]) >= self.flush_rows
+
+    def flush(self) -> pa.RecordBatch:
         batch = pa.RecordBatch.from_arrays(
-            [pa.array(["outcome"] * n, pa.string()), pa.nulls(n, pa.int64()),
-             pa.array([isbn] * n, pa.string()), pa.nulls(n, pa.int32()),
-             pa.array(out_seq, pa.int64()), pa.array(out_status, pa.string())],
+            [pa.array(c, t.type) for c, t in zip(self.cols, _ARROW_FOLD_SCHEMA)],
             schema=_ARROW_FOLD_SCHEMA)
-        out_seq.clear()
-        out_status.clear()
+        self.cols = ([], [], [], [], [], [])
         return batch
 
+
+class _IsbnFold:
+    """The state of one ISBN: distinct stock rows per store, then the running stock."""
+
+    def __init__(self, isbn: str):
+        self.isbn = isbn
+        self.distinct: dict = {}       # store id -> set of distinct quantities seen
+        self.stock: dict | None = None
+        self.ambiguous: set = set()
+        self.last_seq = None
+
+    def add_stock(self, store, quantity) -> None:
+        if self.stock is not None:
+            raise RuntimeError("stock row after a request: rows are not sorted by kind")
+        self.distinct.setdefault(store, set()).add(quantity)
+
+    def request(self, seq, quantity, source, destination, known) -> str | None:
+        if self.stock is None:
+            self.stock, self.ambiguous = _settle(self.distinct)
+        if self.last_seq is not None and seq <= self.last_seq:
+            if seq == self.last_seq:
+                return None  # a redelivered copy of the request just applied
+            raise RuntimeError("requests are not in ascending seq order within an ISBN")
+        self.last_seq = seq
+        status = decide(quantity, source, destination, bool(known), self.stock, self.ambiguous)
+        if status == MOVED:
+            apply_move(self.stock, quantity, source, destination)
+        return status
+
+    def finish(self, out: _Output) -> None:
+        if self.stock is None:
+            self.stock, self.ambiguous = _settle(self.distinct)
+        for store, quantity in self.stock.items():
+            out.add("stock", store, self.isbn, quantity, None, None)
+        for store in self.ambiguous:
+            for quantity in self.distinct[store]:
+                out.add("quarantine", store, self.isbn, quantity, None, None)
+
+
+def fold_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Fold every ISBN of one bucket; rows arrive sorted by (isbn, kind, seq).
+
+    Each ISBN's rows are contiguous, so one pass keeps the state of a single
+    ISBN at a time and emits its outcomes as it goes and its final stock when
+    the next ISBN starts.
+    """
+    out = _Output()
+    current: _IsbnFold | None = None
     for batch in batches:
         cols = batch.to_pydict()
-        if isbn is None and batch.num_rows:
-            isbn = cols["isbn"][0]
-        for kind, store, qty, seq, src, dst, known in zip(
-                cols["kind"], cols["store_id"], cols["quantity"], cols["seq"],
+        for isbn, kind, store, qty, seq, src, dst, known in zip(
+                cols["isbn"], cols["kind"], cols["store_id"], cols["quantity"], cols["seq"],
                 cols["from_store_id"], cols["to_store_id"], cols["dest_known"]):
+            if current is None or isbn != current.isbn:
+                if current is not None:
+                    if isbn < current.isbn:
+                        raise RuntimeError("rows are not sorted by isbn within the bucket")
+                    current.finish(out)
+                current = _IsbnFold(isbn)
             if kind == STOCK_KIND:
-                if stock is not None:
-                    raise RuntimeError("stock row after a request: group is not sorted by kind")
-                distinct.setdefault(store, set()).add(qty)
+                current.add_stock(store, qty)
                 continue
-            if stock is None:
-                stock, ambiguous = _settle(distinct)
-            if last_seq is not None and seq <= last_seq:
-                if seq == last_seq:
-                    continue  # a redelivered copy of the request just applied
-                raise RuntimeError("requests are not in ascending seq order within an ISBN")
-            last_seq = seq
-            status = decide(qty, src, dst, bool(known), stock, ambiguous)
-            if status == MOVED:
-                apply_move(stock, qty, src, dst)
-            out_seq.append(seq)
-            out_status.append(status)
-            if len(out_seq) >= flush_rows:
-                yield outcomes()
-    if stock is None:
-        stock, ambiguous = _settle(distinct)
-    if out_seq:
-        yield outcomes()
-    kinds, stores, qtys = [], [], []
-    for s, q in stock.items():
-        kinds.append("stock"); stores.append(s); qtys.append(q)
-    for s in ambiguous:
-        for q in distinct[s]:
-            kinds.append("quarantine"); stores.append(s); qtys.append(q)
-    n = len(kinds)
-    if n:
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(kinds, pa.string()), pa.array(stores, pa.int64()),
-             pa.array([isbn] * n, pa.string()), pa.array(qtys, pa.int32()),
-             pa.nulls(n, pa.int64()), pa.nulls(n, pa.string())],
-            schema=_ARROW_FOLD_SCHEMA)
+            status = current.request(seq, qty, src, dst, known)
+            if status is not None:
+                out.add("outcome", None, isbn, None, seq, status)
+            if out.full():
+                yield out.flush()
+    if current is not None:
+        current.finish(out)
+    if out.cols[0]:
+        yield out.flush()
 
 
 _ARROW_FOLD_SCHEMA = pa.schema([
@@ -184,11 +217,6 @@ _ARROW_FOLD_SCHEMA = pa.schema([
     ("quantity", pa.int32()), ("seq", pa.int64()), ("status", pa.string())])
 
 
-def fold_moves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Grouped Arrow function (iterator form) applied once per ISBN."""
-    yield from _fold_isbn(batches)
-
-
 def prepared_requests(requests: DataFrame, stores: DataFrame, dedupe: bool = True) -> DataFrame:
     """Requests with a flag telling whether the destination store exists.
 
@@ -207,9 +235,11 @@ def move_fold(stock: DataFrame, requests: DataFrame, stores: DataFrame,
               partitions: int | None = None) -> DataFrame:
     """The batch of moves as one plan: tagged stock, quarantine and outcome rows.
 
-    Stock rows and requests share one shuffle by ISBN; within each partition
-    they are sorted by (isbn, kind, seq), which also satisfies the ordering
-    the grouped function needs, so Spark adds no second sort.
+    Stock rows and requests share one shuffle by a bucket of ISBNs; within
+    each partition they are sorted by (bucket, isbn, kind, seq), which also
+    satisfies the ordering the grouped function needs, so Spark adds no
+    second sort.  Each ISBN's rows are contiguous, and ``fold_partition``
+    folds a bucket's ISBNs one after another in a single streaming pass.
     """
     req = prepared_requests(requests, stores, dedupe=False)
     stock_rows = stock.select(
@@ -223,9 +253,16 @@ def move_fold(stock: DataFrame, requests: DataFrame, stores: DataFrame,
         "dest_known")
     both = stock_rows.unionByName(req_rows)
     parts = partitions or int(both.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ordered = (both.repartition(parts, "isbn")
-               .sortWithinPartitions("isbn", "kind", "seq", "store_id", "quantity"))
-    return ordered.groupBy("isbn").applyInArrow(fold_moves, FOLD_SCHEMA)
+    # Group by a bucket of ISBNs rather than by ISBN: the grouped operator makes
+    # Spark guarantee that a bucket (hence an ISBN) is never split across
+    # partitions, while one Python call folds a whole bucket instead of one
+    # call per ISBN.  A plain repartition could be dropped by the planner when
+    # the input already looks hash-partitioned on isbn.
+    bucket = F.pmod(F.xxhash64("isbn"), F.lit(parts))
+    ordered = (both.withColumn("_bucket", bucket)
+               .repartition(parts, "_bucket")
+               .sortWithinPartitions("_bucket", "isbn", "kind", "seq", "store_id", "quantity"))
+    return ordered.groupBy("_bucket").applyInArrow(fold_partition, FOLD_SCHEMA)
 
 
 # ---------------------------------------------------------------------------
