@@ -218,11 +218,6 @@ def check_max_length(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.check_max_length(Tables(spark, data_dir))
 
 
-def apply_defaults_stock(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stock rows loaded without a quantity column, given the declared default 0."""
-    return quality.apply_defaults_stock(Tables(spark, data_dir))
-
-
 def check_move_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Problems in the raw move-request log, one row per (request, problem)."""
     return quality.check_move_requests(Tables(spark, data_dir))
@@ -239,27 +234,29 @@ def load_bookshop_tables(spark: SparkSession, data_dir: str,
     return quality.load_bookshop_tables(spark, data_dir, output_dir)
 
 
-def checked_insert_stock(spark: SparkSession, data_dir: str,
+def checked_insert_stock(spark: SparkSession, data_dir: str, batch: DataFrame, table_dir: str,
                          output_dir: str | None = None) -> DataFrame:
-    """Append the odd-quantity stock rows to a table of the others, only if all pass.
+    """Append ``batch`` to the stock table stored at ``table_dir`` only if every row passes.
 
-    The stored table (rows with NULL or even quantity) is first written as a
-    table of its own in the work folder; the batch is then validated against
-    it and appended only when no batch row fails.
+    The batch is written once to the work folder and validated from there
+    against the stored table and the stores and books in ``data_dir``; it is
+    appended only when no batch row fails.  Returns one row: whether the batch
+    was accepted and how many of its rows fail.
     """
-    from pyspark.sql import functions as F
-
     tables = Tables(spark, data_dir)
-    run = new_run_dir(spark, "checked_insert", output_dir)
-    stock = tables["stores_inventory"]
-    stored_dir = f"{run}/stores_inventory"
-    write_parquet(stock.where(F.col("quantity").isNull() | (F.col("quantity") % 2 == 0)),
-                  stored_dir)
-    batch = stock.where(F.col("quantity") % 2 != 0)
-    accepted, failing = quality.checked_insert(spark, batch, stored_dir, tables, f"{run}/batch")
+    staging = new_run_dir(spark, "checked_insert", output_dir)
+    accepted, failing = quality.checked_insert(spark, batch, table_dir, tables, staging)
     return spark.createDataFrame([(accepted, failing)], "accepted boolean, failing_rows bigint")
 
 
+def load_stock_with_defaults(spark: SparkSession, path: str) -> DataFrame:
+    """Read stock rows from Parquet, giving a missing quantity column its default 0.
+
+    A quantity column that is present keeps its values, NULLs included.
+    """
+    return quality.apply_defaults(spark.read.parquet(path), "stores_inventory")
+
+
 # ---------------------------------------------------------------------------
 # Stock transfers
 # ---------------------------------------------------------------------------

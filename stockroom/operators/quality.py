@@ -158,11 +158,6 @@ def apply_defaults(df: DataFrame, table: str) -> DataFrame:
     return df.select(*cols)
 
 
-def apply_defaults_stock(tables: Tables) -> DataFrame:
-    """Stock rows loaded without a quantity column, each given the default quantity 0."""
-    return apply_defaults(tables["stores_inventory"].drop("quantity"), "stores_inventory")
-
-
 # ---------------------------------------------------------------------------
 # Move-request log
 # ---------------------------------------------------------------------------
@@ -397,19 +392,6 @@ def checked_insert(spark: SparkSession, batch: DataFrame, table_dir: str, tables
     return failing == 0, failing
 
 
-CHECKED_INSERT_STOCK_SQL = """
-WITH stored AS (SELECT * FROM stores_inventory WHERE quantity IS NULL OR quantity % 2 = 0),
-batch AS (SELECT * FROM stores_inventory WHERE quantity % 2 <> 0),
-kc AS (SELECT store_id, isbn, count(*) AS n FROM batch GROUP BY store_id, isbn),
-bad AS (
-  SELECT b.* FROM batch b LEFT JOIN kc ON kc.store_id = b.store_id AND kc.isbn = b.isbn
-  WHERE b.store_id IS NULL OR b.isbn IS NULL OR length(rtrim(b.isbn)) > 13
-     OR b.store_id NOT IN (SELECT id FROM stores WHERE id IS NOT NULL)
-     OR b.isbn NOT IN (SELECT isbn13 FROM books WHERE isbn13 IS NOT NULL)
-     OR kc.n > 1
-     OR EXISTS (SELECT 1 FROM stored s WHERE s.store_id = b.store_id AND s.isbn = b.isbn))
-SELECT count(*) = 0 AS accepted, CAST(count(*) AS BIGINT) AS failing_rows FROM bad
-"""
 
 
 # ---------------------------------------------------------------------------
@@ -455,7 +437,6 @@ FROM books WHERE length(rtrim(isbn13)) <> 13
 
 CHECK_RATING_RANGE_SQL = "SELECT id, rating FROM reviews WHERE rating < 0 OR rating > 5"
 
-APPLY_DEFAULTS_STOCK_SQL = "SELECT store_id, isbn, CAST(0 AS INTEGER) AS quantity FROM stores_inventory"
 
 
 def _sql_scorecard_table(t: str) -> str:

@@ -14,8 +14,8 @@ from stockroom.sources.tables import Tables
 from tests.conftest import assert_same_rows, duck_over
 
 NAMES = ["check_primary_key", "check_foreign_key", "check_not_null", "check_isbn_length",
-         "check_rating_range", "check_max_length", "apply_defaults_stock", "check_move_requests",
-         "data_quality_scorecard", "checked_insert_stock"]
+         "check_rating_range", "check_max_length", "check_move_requests",
+         "data_quality_scorecard"]
 
 
 @pytest.mark.parametrize("name", NAMES)
