@@ -350,23 +350,43 @@ def incremental_runs(spark: SparkSession, tables: Mapping[str, DataFrame], data_
 # Queries over a batch run
 # ---------------------------------------------------------------------------
 
+def stock_keys(stock: DataFrame) -> DataFrame:
+    """Per stock key (store_id, isbn): its number of distinct rows and, if one, its quantity.
+
+    A NULL quantity counts as a value of its own.  The single distinct
+    aggregate is planned with one shuffle on the key (the distinct quantities
+    are merged within the key's partition after a map-side combine), instead
+    of a shuffle for ``distinct`` followed by another for the count.
+    """
+    q = F.col("quantity")
+    per_key = stock.groupBy("store_id", "isbn").agg(
+        (F.count_distinct(q) + F.max(q.isNull().cast("int"))).alias("rows"),
+        F.min(q).alias("_q"))
+    return per_key.select("store_id", "isbn", F.col("rows").cast("long").alias("rows"),
+                          F.when(F.col("rows") == 1, F.col("_q")).cast("int").alias("quantity"))
+
+
+def split_ambiguous(stock: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The stock as one row per unambiguous key, and the distinct rows of ambiguous keys."""
+    keys = stock_keys(stock)
+    kept = keys.where(F.col("rows") == 1).select("store_id", "isbn", "quantity")
+    ambiguous = keys.where(F.col("rows") > 1).select("store_id", "isbn")
+    quarantined = (stock.select("store_id", "isbn", "quantity")
+                   .join(ambiguous, ["store_id", "isbn"], "left_semi").distinct())
+    return kept, quarantined
+
+
 def initial_stock(stock: DataFrame) -> DataFrame:
     """The stock as the batch starts: distinct rows, ambiguous keys left out."""
-    d = stock.select("store_id", "isbn", "quantity").distinct()
-    single = d.groupBy("store_id", "isbn").agg(F.count(F.lit(1)).alias("_n")).where("_n = 1") \
-        .select(F.col("store_id").alias("_s"), F.col("isbn").alias("_i"))
-    return d.join(single, (F.col("store_id") == F.col("_s")) & (F.col("isbn") == F.col("_i")),
-                  "left_semi")
+    return split_ambiguous(stock)[0]
 
 
 def request_precheck(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Each request's source and destination looked up in the stock before any move."""
-    d = tables["stores_inventory"].select("store_id", "isbn", "quantity").distinct()
-    keys = d.groupBy("store_id", "isbn").agg(
-        F.count(F.lit(1)).alias("rows"), F.any_value("quantity").alias("q"))
+    keys = stock_keys(tables["stores_inventory"])
     src = keys.select(F.col("store_id").alias("_ss"), F.col("isbn").alias("_si"),
                       F.col("rows").alias("source_rows"),
-                      F.when(F.col("rows") == 1, F.col("q")).alias("source_quantity"))
+                      F.col("quantity").alias("source_quantity"))
     dst = keys.select(F.col("store_id").alias("_ds"), F.col("isbn").alias("_di"),
                       F.col("rows").alias("destination_rows"))
     req = prepared_requests(tables["move_requests"], tables["stores"])
@@ -479,11 +499,7 @@ def move_book(spark: SparkSession, stock: DataFrame, stores: DataFrame, from_sto
         stores.where(F.col("id") == F.lit(to_store_id)).limit(1).count())
     status = decide(quantity, from_store_id, to_store_id, known, current, ambiguous)
 
-    distinct = stock.select("store_id", "isbn", "quantity").distinct()
-    counts = distinct.groupBy("store_id", "isbn").agg(F.count(F.lit(1)).alias("_n"))
-    flagged = distinct.join(counts, ["store_id", "isbn"])
-    kept = flagged.where("_n = 1").drop("_n")
-    quarantined = flagged.where("_n > 1").drop("_n")
+    kept, quarantined = split_ambiguous(stock)
     if status == MOVED and from_store_id != to_store_id:
         q = F.col("quantity")
         is_src = (F.col("store_id") == F.lit(from_store_id)) & (F.col("isbn") == F.lit(isbn))
