@@ -284,7 +284,7 @@ def move_book(spark: SparkSession, data_dir: str, from_store_id: int | None = No
                                  from_store_id, to_store_id, isbn, quantity,
                                  new_run_dir(spark, "move_book", output_dir))
     spark.sparkContext.setJobDescription(f"move_book: {result.status}")
-    return spark.read.schema(transfers.STOCK_SCHEMA).parquet(result.stock_path)
+    return result.stock(spark)
 
 
 def move_books_batch(spark: SparkSession, data_dir: str,

@@ -307,37 +307,56 @@ def _clean_part(spark: SparkSession, target: str, table: str) -> DataFrame:
     return stored.where(F.col("outcome") == "clean").select(*S.spec(table).columns)
 
 
+def load_levels() -> list[list[str]]:
+    """The tables grouped by depth in the reference graph: parents come one level earlier."""
+    depth: dict[str, int] = {}
+    for t in S.LOAD_ORDER:
+        parents = [r.parent for r in S.spec(t).references if r.parent != t]
+        depth[t] = 1 + max((depth[p] for p in parents), default=-1)
+    return [[t for t in S.LOAD_ORDER if depth[t] == d] for d in range(max(depth.values()) + 1)]
+
+
 def load_bookshop_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None,
                          tables: Tables | None = None) -> DataFrame:
     """Validate the twelve raw tables and write clean and quarantined rows per table.
 
     Tables are processed parents first; each child's references are checked
-    against the *clean* parent just written.  Exact repeated rows are kept
-    once.  Every table is written once, partitioned into ``outcome=clean`` and
-    ``outcome=quarantine`` (with the list of failed rules), under a folder
-    named after a digest of the input files, so a rerun finds the completed
-    tables and gives the same result.  Returns (table_name, rule, rows) for
-    every rule with failing rows.
+    against the *clean* parent just written.  Tables of one level of the
+    reference graph do not depend on each other, so their jobs are submitted
+    together from separate threads and share the cluster.  Exact repeated rows
+    are kept once.  Every table is written once, partitioned into
+    ``outcome=clean`` and ``outcome=quarantine`` (with the list of failed
+    rules), under a folder named after a digest of the input files, so a rerun
+    finds the completed tables and gives the same result.  Returns
+    (table_name, rule, rows) for every rule with failing rows.
     """
+    from concurrent.futures import ThreadPoolExecutor
+
     raw = tables if tables is not None else Tables_(spark, data_dir)
     root = _load_root(spark, data_dir, output_dir)
     clean: dict[str, DataFrame] = {}
-    summaries = []
-    for t in S.LOAD_ORDER:
+    rules = F.array_compact(F.array(*[F.when(F.col(f"_fail_{r}"), F.lit(r)) for r in RULES]))
+
+    def validate(t: str) -> None:
         target = f"{root}/{t}"
-        if not is_complete(spark, target):
-            flagged = flag_rows(raw[t].distinct(), t, clean)
-            rules = F.array_compact(F.array(*[F.when(F.col(f"_fail_{r}"), F.lit(r))
-                                              for r in RULES]))
-            staged = flagged.select(
-                *S.spec(t).columns, rules.alias("rules"),
-                F.when(F.size(rules) > 0, F.lit("quarantine")).otherwise(F.lit("clean"))
-                .alias("outcome"))
-            staged.write.mode("overwrite").partitionBy("outcome").parquet(target)
-        clean[t] = _clean_part(spark, target, t)
-        summaries.append(spark.read.parquet(target).where(F.col("outcome") == "quarantine")
-                         .select(F.lit(t).alias("table_name"), F.explode("rules").alias("rule"))
-                         .groupBy("table_name", "rule").agg(F.count(F.lit(1)).alias("rows")))
+        if is_complete(spark, target):
+            return
+        flagged = flag_rows(raw[t].distinct(), t, clean)
+        staged = flagged.select(
+            *S.spec(t).columns, rules.alias("rules"),
+            F.when(F.size(rules) > 0, F.lit("quarantine")).otherwise(F.lit("clean"))
+            .alias("outcome"))
+        staged.write.mode("overwrite").partitionBy("outcome").parquet(target)
+
+    for level in load_levels():
+        with ThreadPoolExecutor(max_workers=len(level)) as pool:
+            list(pool.map(validate, level))
+        for t in level:
+            clean[t] = _clean_part(spark, f"{root}/{t}", t)
+    summaries = [spark.read.parquet(f"{root}/{t}").where(F.col("outcome") == "quarantine")
+                 .select(F.lit(t).alias("table_name"), F.explode("rules").alias("rule"))
+                 .groupBy("table_name", "rule").agg(F.count(F.lit(1)).alias("rows"))
+                 for t in S.LOAD_ORDER]
     return _union_all(summaries)
 
 

@@ -39,7 +39,7 @@ from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F, types as T
 
 from stockroom.operators.quality import requests_by_seq
 from stockroom.sources import schema as S
@@ -366,14 +366,23 @@ def stock_keys(stock: DataFrame) -> DataFrame:
                           F.when(F.col("rows") == 1, F.col("_q")).cast("int").alias("quantity"))
 
 
+def tag_ambiguous(stock: DataFrame) -> DataFrame:
+    """Distinct stock rows, each tagged ``kind`` 'stock' or, for an ambiguous key, 'quarantine'.
+
+    One plan serves both parts: the distinct rows (combined map-side, so
+    repeated rows of a hot key are merged before the shuffle) are counted per
+    key with a window, so the stock and its quarantine come from one scan.
+    """
+    d = stock.select("store_id", "isbn", "quantity").distinct()
+    rows = F.count(F.lit(1)).over(Window.partitionBy("store_id", "isbn"))
+    return d.withColumn("kind", F.when(rows == 1, F.lit("stock")).otherwise(F.lit("quarantine")))
+
+
 def split_ambiguous(stock: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The stock as one row per unambiguous key, and the distinct rows of ambiguous keys."""
-    keys = stock_keys(stock)
-    kept = keys.where(F.col("rows") == 1).select("store_id", "isbn", "quantity")
-    ambiguous = keys.where(F.col("rows") > 1).select("store_id", "isbn")
-    quarantined = (stock.select("store_id", "isbn", "quantity")
-                   .join(ambiguous, ["store_id", "isbn"], "left_semi").distinct())
-    return kept, quarantined
+    tagged = tag_ambiguous(stock)
+    return (tagged.where(F.col("kind") == "stock").drop("kind"),
+            tagged.where(F.col("kind") == "quarantine").drop("kind"))
 
 
 def initial_stock(stock: DataFrame) -> DataFrame:
@@ -470,9 +479,25 @@ def stock_conservation_check(before: DataFrame, after: DataFrame, outcomes: Data
 
 @dataclass(frozen=True)
 class MoveResult:
+    """A single move's status and the folder of the snapshot it wrote.
+
+    The snapshot holds the new stock (``kind=stock``) and the quarantined
+    ambiguous rows (``kind=quarantine``), written by one job.
+    """
+
     status: str
-    stock_path: str
-    quarantine_path: str
+    path: str
+
+    def stock(self, spark: SparkSession) -> DataFrame:
+        return self._kind(spark, "stock")
+
+    def quarantine(self, spark: SparkSession) -> DataFrame:
+        return self._kind(spark, "quarantine")
+
+    def _kind(self, spark: SparkSession, kind: str) -> DataFrame:
+        return (spark.read.schema("store_id bigint, isbn string, quantity int, kind string")
+                .parquet(f"{self.path}/snapshot").where(F.col("kind") == kind)
+                .select("store_id", "isbn", "quantity"))
 
 
 def move_book(spark: SparkSession, stock: DataFrame, stores: DataFrame, from_store_id: int,
@@ -499,25 +524,27 @@ def move_book(spark: SparkSession, stock: DataFrame, stores: DataFrame, from_sto
         stores.where(F.col("id") == F.lit(to_store_id)).limit(1).count())
     status = decide(quantity, from_store_id, to_store_id, known, current, ambiguous)
 
-    kept, quarantined = split_ambiguous(stock)
+    # A moved request never touches an ambiguous key, so the change can be
+    # applied to the tagged snapshot as a whole; one job writes both parts.
+    snapshot = tag_ambiguous(stock)
     if status == MOVED and from_store_id != to_store_id:
         q = F.col("quantity")
         is_src = (F.col("store_id") == F.lit(from_store_id)) & (F.col("isbn") == F.lit(isbn))
         is_dst = (F.col("store_id") == F.lit(to_store_id)) & (F.col("isbn") == F.lit(isbn))
-        kept = (kept.where(~(is_src & (q == F.lit(quantity))))
-                .withColumn("quantity", F.when(is_src, q - F.lit(quantity))
-                            .when(is_dst, q + F.lit(quantity)).otherwise(q).cast("int")))
+        snapshot = (snapshot.where(~(is_src & (q == F.lit(quantity))))
+                    .withColumn("quantity", F.when(is_src, q - F.lit(quantity))
+                                .when(is_dst, q + F.lit(quantity)).otherwise(q).cast("int")))
         if to_store_id not in current:
-            new_row = spark.createDataFrame([(to_store_id, isbn, quantity)],
-                                            "store_id bigint, isbn string, quantity int")
-            kept = kept.unionByName(new_row)
-    kept.write.mode("overwrite").parquet(f"{target}/stock")
-    quarantined.write.mode("overwrite").parquet(f"{target}/quarantine")
+            new_row = spark.createDataFrame([(to_store_id, isbn, quantity, "stock")],
+                                            "store_id bigint, isbn string, quantity int, "
+                                            "kind string")
+            snapshot = snapshot.unionByName(new_row)
+    snapshot.write.mode("overwrite").partitionBy("kind").parquet(f"{target}/snapshot")
     spark.createDataFrame([(from_store_id, to_store_id, isbn, quantity, status)],
                           "from_store_id bigint, to_store_id bigint, isbn string, "
                           "quantity int, status string") \
         .write.mode("overwrite").parquet(f"{target}/outcome")
-    return MoveResult(status, f"{target}/stock", f"{target}/quarantine")
+    return MoveResult(status, target)
 
 
 STOCK_SCHEMA = S.STORES_INVENTORY.schema

@@ -70,8 +70,7 @@ def test_single_move_follows_the_same_rules(spark, tmp_path):
         res = transfers.move_book(spark, _stock(spark), _stores(spark), src, dst, ISBN, n,
                                   str(tmp_path / f"m{i}"))
         assert res.status == statuses[0]
-        assert _as_dict(spark.read.parquet(res.stock_path)) == {(s, ISBN): q
-                                                                 for s, q in after.items()}
+        assert _as_dict(res.stock(spark)) == {(s, ISBN): q for s, q in after.items()}
 
 
 def test_ambiguous_keys_are_quarantined_and_block_moves(spark, tmp_path):
