@@ -184,6 +184,21 @@ def approx_titles_per_author(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalogue.approx_titles_per_author(Tables(spark, data_dir))
 
 
+def stock_value_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per store city: stores, stores holding stock, stock lines, copies and stock value."""
+    return catalogue.stock_value_by_city(Tables(spark, data_dir))
+
+
+def author_review_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per author id: linked books, their review links, rated links and mean rating."""
+    return catalogue.author_review_summary(Tables(spark, data_dir))
+
+
+def language_stock_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per normalised catalogue language: titles, stocked titles, copies and stock value."""
+    return catalogue.language_stock_summary(Tables(spark, data_dir))
+
+
 # ---------------------------------------------------------------------------
 # Data quality
 # ---------------------------------------------------------------------------

@@ -360,3 +360,113 @@ def approx_titles_per_author(tables: Tables, lg_config_k: int = 14) -> DataFrame
     g = joined.groupBy(*AUTHOR_GROUP).agg(F.hll_sketch_agg("isbn13", lg_config_k).alias("sk"))
     return g.select(*AUTHOR_GROUP,
                     F.round(F.hll_sketch_estimate("sk")).cast("long").alias("titles_estimate"))
+
+
+# ---------------------------------------------------------------------------
+# Regional, author and language summaries
+# ---------------------------------------------------------------------------
+
+def stock_value_by_city(tables: Tables) -> DataFrame:
+    """Per store city (NULL city as a group of its own): stores, stores holding stock,
+    stock lines, copies and exact stock value.
+
+    Stock rows are reduced to one row per store before they meet the store
+    table, so the city grouping shuffles one row per store.  A stock row whose
+    ISBN names no book adds its copies but no value; one whose store is
+    unknown counts nowhere.
+    """
+    books = tables["books"].select("isbn13", "price")
+    stock = tables["stores_inventory"].select("store_id", "isbn", "quantity")
+    per_store = (stock.join(books, stock["isbn"] == books["isbn13"], "left")
+                 .groupBy("store_id")
+                 .agg(F.count(F.lit(1)).alias("lines"), F.sum("quantity").alias("copies"),
+                      F.sum(fmt.line_value("quantity", "price")).alias("value")))
+    stores = tables["stores"].select(F.col("id").alias("sid"), "city")
+    j = stores.join(per_store, stores["sid"] == per_store["store_id"], "left")
+    return j.groupBy("city").agg(
+        F.count(F.lit(1)).alias("stores"),
+        F.count("store_id").alias("stocked_stores"),
+        F.coalesce(F.sum("lines"), F.lit(0)).cast("long").alias("stock_lines"),
+        F.sum("copies").cast("long").alias("copies"),
+        F.sum("value").cast("decimal(38,4)").alias("stock_value"))
+
+
+STOCK_VALUE_BY_CITY_SQL = f"""
+WITH v AS (SELECT s.store_id, count(*) AS lines, sum(s.quantity) AS copies,
+                  sum({q.price4('b.price')} * s.quantity) AS value
+           FROM stores_inventory s LEFT JOIN books b ON b.isbn13 = s.isbn GROUP BY s.store_id)
+SELECT st.city, CAST(count(*) AS BIGINT) AS stores, CAST(count(v.store_id) AS BIGINT) AS stocked_stores,
+       CAST(coalesce(sum(v.lines), 0) AS BIGINT) AS stock_lines, CAST(sum(v.copies) AS BIGINT) AS copies,
+       CAST(sum(v.value) AS DECIMAL(38,4)) AS stock_value
+FROM stores st LEFT JOIN v ON v.store_id = st.id GROUP BY st.city
+"""
+
+
+def author_review_summary(tables: Tables) -> DataFrame:
+    """Per author id: linked books, review links of those books, rated links and mean rating.
+
+    Reviews are reduced to (links, ratings, sum) per ISBN first, so the join
+    with the author links never multiplies review rows.  Repeated author
+    links count once; a review linked to two books of one author counts for
+    each.  Authors without books are kept with zeros and a NULL mean.
+    """
+    per_isbn = ratings_per_isbn(tables).withColumnRenamed("isbn", "risbn")
+    links = tables["book_authors"].select("author_id", "isbn").distinct()
+    agg = (links.join(per_isbn, links["isbn"] == per_isbn["risbn"], "left")
+           .groupBy(F.col("author_id").alias("aid"))
+           .agg(F.count(F.lit(1)).alias("books"), F.sum("links").alias("links"),
+                F.sum("ratings").alias("ratings"), F.sum("rating_sum").alias("rating_sum")))
+    authors = tables["authors"].select("id", "first_name", "last_name")
+    j = authors.join(agg, authors["id"] == agg["aid"], "left")
+    return j.select(
+        F.col("id").alias("author_id"), fmt.full_name("first_name", "last_name").alias("full_name"),
+        F.coalesce("books", F.lit(0)).cast("long").alias("books"),
+        F.coalesce("links", F.lit(0)).cast("long").alias("reviews"),
+        F.coalesce("ratings", F.lit(0)).cast("long").alias("rated_reviews"),
+        F.try_divide(F.col("rating_sum").cast("double"), F.col("ratings")).alias("mean_rating"))
+
+
+AUTHOR_REVIEW_SUMMARY_SQL = f"""
+WITH r AS (SELECT br.isbn, count(*) AS links, count(rv.rating) AS ratings, sum(rv.rating) AS rating_sum
+           FROM book_reviews br JOIN reviews rv ON rv.id = br.review_id GROUP BY br.isbn),
+ba AS (SELECT DISTINCT author_id, isbn FROM book_authors),
+agg AS (SELECT ba.author_id, count(*) AS books, sum(r.links) AS links, sum(r.ratings) AS ratings,
+               sum(r.rating_sum) AS rating_sum
+        FROM ba LEFT JOIN r ON r.isbn = ba.isbn GROUP BY ba.author_id)
+SELECT a.id AS author_id, {q.full_name('a.first_name', 'a.last_name')} AS full_name,
+       CAST(coalesce(agg.books, 0) AS BIGINT) AS books,
+       CAST(coalesce(agg.links, 0) AS BIGINT) AS reviews,
+       CAST(coalesce(agg.ratings, 0) AS BIGINT) AS rated_reviews,
+       CASE WHEN coalesce(agg.ratings, 0) = 0 THEN NULL
+            ELSE CAST(agg.rating_sum AS DOUBLE) / agg.ratings END AS mean_rating
+FROM authors a LEFT JOIN agg ON agg.author_id = a.id
+"""
+
+
+def language_stock_summary(tables: Tables) -> DataFrame:
+    """Per catalogue language, trimmed of spaces and in lower case (NULL as its own group):
+    titles, stocked titles, copies and exact stock value.
+
+    The raw language column mixes case and spacing ('svenska', ' Engelska');
+    the key folds those spellings together.  Stock is reduced to one row per
+    ISBN before it meets the books.
+    """
+    books = tables["books"].select(
+        "isbn13", "price", F.lower(F.trim(F.col("language"))).alias("language"))
+    stock = tables["stores_inventory"].groupBy(F.col("isbn").alias("sisbn")).agg(
+        F.sum("quantity").alias("copies"))
+    j = books.join(stock, books["isbn13"] == stock["sisbn"], "left")
+    return j.groupBy("language").agg(
+        F.count(F.lit(1)).alias("titles"),
+        F.count("sisbn").alias("stocked_titles"),
+        F.sum("copies").cast("long").alias("copies"),
+        F.sum(fmt.line_value("copies", "price")).cast("decimal(38,4)").alias("stock_value"))
+
+
+LANGUAGE_STOCK_SUMMARY_SQL = f"""
+WITH st AS (SELECT isbn, sum(quantity) AS copies FROM stores_inventory GROUP BY isbn)
+SELECT lower(trim(b.language, ' ')) AS language, CAST(count(*) AS BIGINT) AS titles,
+       CAST(count(st.isbn) AS BIGINT) AS stocked_titles, CAST(sum(st.copies) AS BIGINT) AS copies,
+       CAST(sum({q.price4('b.price')} * st.copies) AS DECIMAL(38,4)) AS stock_value
+FROM books b LEFT JOIN st ON st.isbn = b.isbn13 GROUP BY lower(trim(b.language, ' '))
+"""
