@@ -28,7 +28,7 @@ def held_out_set(reviews: DataFrame) -> DataFrame:
     return usable_reviews(reviews).where(F.col("id") % 5 == 0)
 
 
-def rating_pipeline(num_features: int = 1 << 16, max_iter: int = 30,
+def rating_pipeline(num_features: int = 1 << 16, max_iter: int = 20,
                     reg_param: float = 0.02) -> Pipeline:
     """Word pairs were tried as extra terms and lowered held-out accuracy, so words only."""
     tokens = RegexTokenizer(inputCol="text", outputCol="words", pattern=r"[^\p{L}\p{N}']+",
@@ -44,6 +44,11 @@ def rating_pipeline(num_features: int = 1 << 16, max_iter: int = 30,
 def fit_rating_model(reviews: DataFrame, model_path: str | None = None) -> PipelineModel:
     """Fit on the training rows (id % 5 != 0) only, using their text and rating."""
     train = training_set(reviews).select("text", "rating")
+    # The optimiser passes over the rows once per iteration; a table stored as
+    # a few large files would otherwise keep most cores idle in every pass.
+    cores = train.sparkSession.sparkContext.defaultParallelism
+    if train.rdd.getNumPartitions() < cores:
+        train = train.repartition(cores)
     model = rating_pipeline().fit(train)
     if model_path:
         model.write().overwrite().save(model_path)
