@@ -50,11 +50,15 @@ def apply_batch(spark: SparkSession, new: DataFrame, batch_id: int, out_dir: str
     write_batch(new.select(*MOVE_REQUESTS.columns), log_dir, batch_id)
     log = read_batches(spark, log_dir, _REQUEST_SCHEMA)
     this = log.where(F.col("batch_id") == batch_id).drop("batch_id")
-    folds = read_batches(spark, fold_dir, _FOLD_SCHEMA, before=batch_id)
+    touched = this.groupBy(F.col("isbn").alias("_ti")).agg(F.min("seq").alias("first_new"))
+    # Only the history of the ISBNs this batch touches matters: filter the
+    # earlier folds by them first (a small semi-join that AQE broadcasts), so
+    # the aggregations below shuffle that history only, not all of it.
+    folds = read_batches(spark, fold_dir, _FOLD_SCHEMA, before=batch_id).join(
+        touched.select(F.col("_ti").alias("isbn")), "isbn", "left_semi")
 
     applied = (folds.where(F.col("kind") == "outcome")
                .groupBy(F.col("isbn").alias("_ai")).agg(F.max("seq").alias("last_seq")))
-    touched = this.groupBy(F.col("isbn").alias("_ti")).agg(F.min("seq").alias("first_new"))
     plan = touched.join(applied, F.col("_ti") == F.col("_ai"), "left").select(
         F.col("_ti").alias("isbn"),
         (F.col("last_seq").isNotNull() & (F.col("first_new") < F.col("last_seq"))).alias("late"),
