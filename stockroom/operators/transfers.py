@@ -119,25 +119,44 @@ def _settle(distinct: dict) -> tuple[dict, set]:
 
 
 class _Output:
-    """Fold output rows, buffered as columns and flushed as Arrow record batches."""
+    """Fold output, buffered as columns and flushed as Arrow record batches.
+
+    Stock and quarantine rows (kind, store, isbn, quantity) and outcome rows
+    (isbn, seq, status) are buffered apart, so the per-request path appends
+    three values and the constant or NULL columns are filled at flush time.
+    """
 
     def __init__(self, flush_rows: int = 65536):
         self.flush_rows = flush_rows
-        self.cols: tuple[list, ...] = ([], [], [], [], [], [])
+        self.state: tuple[list, list, list, list] = ([], [], [], [])
+        self.outcomes: tuple[list, list, list] = ([], [], [])
 
-    def add(self, kind, store, isbn, quantity, seq, status) -> None:
-        for col, value in zip(self.cols, (kind, store, isbn, quantity, seq, status)):
+    def add_state(self, kind: str, store, isbn: str, quantity) -> None:
+        for col, value in zip(self.state, (kind, store, isbn, quantity)):
             col.append(value)
 
     def full(self) -> bool:
-        return len(self.cols[0]) >= self.flush_rows
-
-    def flush(self) -> pa.RecordBatch:
-        batch = pa.RecordBatch.from_arrays(
-            [pa.array(c, t.type) for c, t in zip(self.cols, _ARROW_FOLD_SCHEMA)],
-            schema=_ARROW_FOLD_SCHEMA)
-        self.cols = ([], [], [], [], [], [])
-        return batch
+        return len(self.state[0]) + len(self.outcomes[0]) >= self.flush_rows
+
+    def flush(self) -> Iterator[pa.RecordBatch]:
+        kinds, stores, isbns, quantities = self.state
+        if kinds:
+            n = len(kinds)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(kinds, pa.string()), pa.array(stores, pa.int64()),
+                 pa.array(isbns, pa.string()), pa.array(quantities, pa.int32()),
+                 pa.nulls(n, pa.int64()), pa.nulls(n, pa.string())],
+                schema=_ARROW_FOLD_SCHEMA)
+        isbns, seqs, statuses = self.outcomes
+        if isbns:
+            n = len(isbns)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(["outcome"] * n, pa.string()), pa.nulls(n, pa.int64()),
+                 pa.array(isbns, pa.string()), pa.nulls(n, pa.int32()),
+                 pa.array(seqs, pa.int64()), pa.array(statuses, pa.string())],
+                schema=_ARROW_FOLD_SCHEMA)
+        self.state = ([], [], [], [])
+        self.outcomes = ([], [], [])
 
 
 class _IsbnFold:
@@ -155,27 +174,17 @@ class _IsbnFold:
             raise RuntimeError("stock row after a request: rows are not sorted by kind")
         self.distinct.setdefault(store, set()).add(quantity)
 
-    def request(self, seq, quantity, source, destination, known) -> str | None:
+    def settle(self) -> None:
         if self.stock is None:
             self.stock, self.ambiguous = _settle(self.distinct)
-        if self.last_seq is not None and seq <= self.last_seq:
-            if seq == self.last_seq:
-                return None  # a redelivered copy of the request just applied
-            raise RuntimeError("requests are not in ascending seq order within an ISBN")
-        self.last_seq = seq
-        status = decide(quantity, source, destination, bool(known), self.stock, self.ambiguous)
-        if status == MOVED:
-            apply_move(self.stock, quantity, source, destination)
-        return status
 
     def finish(self, out: _Output) -> None:
-        if self.stock is None:
-            self.stock, self.ambiguous = _settle(self.distinct)
+        self.settle()
         for store, quantity in self.stock.items():
-            out.add("stock", store, self.isbn, quantity, None, None)
+            out.add_state("stock", store, self.isbn, quantity)
         for store in self.ambiguous:
             for quantity in self.distinct[store]:
-                out.add("quarantine", store, self.isbn, quantity, None, None)
+                out.add_state("quarantine", store, self.isbn, quantity)
 
 
 def fold_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -183,12 +192,18 @@ def fold_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
     Each ISBN's rows are contiguous, so one pass keeps the state of a single
     ISBN at a time and emits its outcomes as it goes and its final stock when
-    the next ISBN starts.
+    the next ISBN starts.  The per-request path works on local names only
+    (the running stock, the ambiguous stores and the last seq), since a hot
+    ISBN sends millions of requests through it.
     """
     out = _Output()
     current: _IsbnFold | None = None
+    stock: dict = {}
+    ambiguous: set = set()
+    last_seq = None
     for batch in batches:
         cols = batch.to_pydict()
+        out_isbn, out_seq, out_status = out.outcomes
         for isbn, kind, store, qty, seq, src, dst, known in zip(
                 cols["isbn"], cols["kind"], cols["store_id"], cols["quantity"], cols["seq"],
                 cols["from_store_id"], cols["to_store_id"], cols["dest_known"]):
@@ -196,20 +211,32 @@ def fold_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
                 if current is not None:
                     if isbn < current.isbn:
                         raise RuntimeError("rows are not sorted by isbn within the bucket")
+                    current.last_seq = last_seq
                     current.finish(out)
                 current = _IsbnFold(isbn)
+                last_seq = None
             if kind == STOCK_KIND:
                 current.add_stock(store, qty)
                 continue
-            status = current.request(seq, qty, src, dst, known)
-            if status is not None:
-                out.add("outcome", None, isbn, None, seq, status)
-            if out.full():
-                yield out.flush()
+            if current.stock is None:
+                current.settle()
+                stock, ambiguous = current.stock, current.ambiguous
+            if last_seq is not None and seq <= last_seq:
+                if seq == last_seq:
+                    continue  # a redelivered copy of the request just applied
+                raise RuntimeError("requests are not in ascending seq order within an ISBN")
+            last_seq = seq
+            status = decide(qty, src, dst, bool(known), stock, ambiguous)
+            if status == MOVED:
+                apply_move(stock, qty, src, dst)
+            out_isbn.append(isbn)
+            out_seq.append(seq)
+            out_status.append(status)
+        if out.full():
+            yield from out.flush()
     if current is not None:
         current.finish(out)
-    if out.cols[0]:
-        yield out.flush()
+    yield from out.flush()
 
 
 _ARROW_FOLD_SCHEMA = pa.schema([
