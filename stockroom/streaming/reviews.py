@@ -45,8 +45,10 @@ def book_ratings_stream(spark: SparkSession, source_dir: str, static_dir: str, o
     """Running rating count, sum and mean per linked ISBN as reviews arrive.
 
     A streaming aggregation keeps (count, sum) per ISBN in the checkpointed
-    state store; each micro-batch writes the complete current table, whose
-    size is the number of rated books, not the number of reviews.
+    state store.  Each micro-batch emits only the ISBNs whose totals changed
+    (update mode) and appends them to a changelog keyed by batch id; the
+    current table is the latest row per ISBN, so a trigger writes what
+    changed rather than every rated book again.
     """
     links = Tables(spark, static_dir)["book_reviews"].select("isbn", "review_id")
     reviews = table_stream(spark, source_dir, "reviews", max_files_per_trigger) \
@@ -55,13 +57,13 @@ def book_ratings_stream(spark: SparkSession, source_dir: str, static_dir: str, o
            .groupBy("isbn").agg(F.count("rating").alias("ratings"),
                                 F.sum("rating").alias("rating_sum")))
 
-    def snapshot(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, f"{out_dir}/snapshots", batch_id)
+    def log_changes(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch, f"{out_dir}/changes", batch_id)
 
-    run_to_end(agg, f"{out_dir}/checkpoint", snapshot, output_mode="complete")
-    snaps = read_batches(spark, f"{out_dir}/snapshots", "isbn string, ratings bigint, rating_sum bigint")
-    last = snaps.agg(F.max("batch_id")).first()[0]
-    current = snaps.where(F.col("batch_id") == F.lit(last)) if last is not None else snaps
+    run_to_end(agg, f"{out_dir}/checkpoint", log_changes, output_mode="update")
+    changes = read_batches(spark, f"{out_dir}/changes",
+                           "isbn string, ratings bigint, rating_sum bigint")
+    current = latest_per_key(changes, ["isbn"])
     return current.select(
         "isbn", F.col("ratings").cast("long").alias("ratings"),
         F.when(F.col("ratings") > 0, F.col("rating_sum")).cast("long").alias("rating_sum"),
