@@ -199,6 +199,11 @@ def language_stock_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalogue.language_stock_summary(Tables(spark, data_dir))
 
 
+def monthly_review_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month of submission: reviews, rated reviews, out-of-range ratings and mean rating."""
+    return catalogue.monthly_review_trend(Tables(spark, data_dir))
+
+
 # ---------------------------------------------------------------------------
 # Data quality
 # ---------------------------------------------------------------------------

@@ -470,3 +470,28 @@ SELECT lower(trim(b.language, ' ')) AS language, CAST(count(*) AS BIGINT) AS tit
        CAST(sum({q.price4('b.price')} * st.copies) AS DECIMAL(38,4)) AS stock_value
 FROM books b LEFT JOIN st ON st.isbn = b.isbn13 GROUP BY lower(trim(b.language, ' '))
 """
+
+
+def monthly_review_trend(tables: Tables) -> DataFrame:
+    """Per calendar month of submission (NULL date as a group of its own): reviews, rated
+    reviews, reviews rated outside 0..5, and the mean of the in-range ratings.
+
+    One aggregation over the reviews, partial on the map side; the result has
+    one row per month, however many reviews there are.
+    """
+    r = tables["reviews"]
+    in_range = F.col("rating").between(0, 5)
+    return (r.groupBy(F.date_trunc("month", F.col("date_submitted")).cast("date").alias("month"))
+            .agg(F.count(F.lit(1)).alias("reviews"),
+                 F.count("rating").alias("rated_reviews"),
+                 F.count(F.when(~in_range, F.lit(1))).alias("out_of_range"),
+                 F.avg(F.when(in_range, F.col("rating"))).alias("mean_rating")))
+
+
+MONTHLY_REVIEW_TREND_SQL = """
+SELECT CAST(date_trunc('month', date_submitted) AS DATE) AS month, CAST(count(*) AS BIGINT) AS reviews,
+       CAST(count(rating) AS BIGINT) AS rated_reviews,
+       CAST(count(CASE WHEN NOT (rating BETWEEN 0 AND 5) THEN 1 END) AS BIGINT) AS out_of_range,
+       avg(CASE WHEN rating BETWEEN 0 AND 5 THEN rating END) AS mean_rating
+FROM reviews GROUP BY CAST(date_trunc('month', date_submitted) AS DATE)
+"""

@@ -12,7 +12,8 @@ NAMES = ["book_stock_totals", "book_genre_lists", "book_publisher_lists", "book_
          "publisher_stock_summary", "genre_stock_summary", "unstocked_books", "empty_stores",
          "books_without_reviews", "namesake_authors", "lookalike_books",
          "customer_review_summary", "author_title_counts", "top_authors_by_stock_value",
-         "stock_value_by_city", "author_review_summary", "language_stock_summary"]
+         "stock_value_by_city", "author_review_summary", "language_stock_summary",
+         "monthly_review_trend"]
 
 
 @pytest.mark.parametrize("name", NAMES)
