@@ -4,13 +4,10 @@ Requests arrive in stored order, which is not seq order: some arrive late
 and some are delivered twice.  The stream first drops redelivered copies
 (``dropDuplicates`` on seq, kept in the checkpointed state store).  Each
 micro-batch then runs the batch fold (``stockroom.operators.transfers``) on
-the ISBNs it touches only:
-
-* an ISBN whose new requests all come after the last seq already applied to
-  it continues from its current stock with just the new requests;
-* an ISBN that received a late request (a seq below one already applied) is
-  folded again from the initial stock over all of its logged requests, so
-  the late request takes effect before the later ones, as in the batch job.
+the ISBNs it touches only, each restarted from its newest still-valid
+snapshot: the latest one when the new requests come after everything
+applied, an older one when a request arrives late, so the late request takes
+effect before the later ones, as in the batch job.
 
 Everything a batch writes is keyed by its batch id (the request log, the
 fold's stock, quarantine and outcome rows), so a batch replayed after a stop
@@ -21,7 +18,7 @@ touched it, or the initial stock if none did.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from stockroom.operators import transfers
 from stockroom.sources.schema import MOVE_REQUESTS
@@ -45,35 +42,52 @@ def _latest_isbn_state(folds: DataFrame) -> DataFrame:
 
 def apply_batch(spark: SparkSession, new: DataFrame, batch_id: int, out_dir: str,
                 initial_stock: DataFrame, stores: DataFrame) -> None:
-    """Fold one micro-batch of first-seen requests into the stored state."""
+    """Fold one micro-batch of first-seen requests into the stored state.
+
+    For every ISBN the batch touches, the fold restarts from the newest
+    earlier snapshot of that ISBN that is still valid: the state after an
+    earlier batch ``b`` equals the fold of all requests up to the highest seq
+    it applied, as long as no request logged after ``b`` has a lower seq.
+    An on-time batch continues from the latest snapshot with its new
+    requests; a late request restarts from the last snapshot before it, and
+    only when no snapshot qualifies from the initial stock.  So the work of a
+    late request is the requests since the snapshot, not the ISBN's history.
+    """
     log_dir, fold_dir = f"{out_dir}/log", f"{out_dir}/fold"
     write_batch(new.select(*MOVE_REQUESTS.columns), log_dir, batch_id)
-    log = read_batches(spark, log_dir, _REQUEST_SCHEMA)
-    this = log.where(F.col("batch_id") == batch_id).drop("batch_id")
-    touched = this.groupBy(F.col("isbn").alias("_ti")).agg(F.min("seq").alias("first_new"))
-    # Only the history of the ISBNs this batch touches matters: filter the
-    # earlier folds by them first (a small semi-join that AQE broadcasts), so
-    # the aggregations below shuffle that history only, not all of it.
+    log_all = read_batches(spark, log_dir, _REQUEST_SCHEMA)
+    touched = log_all.where(F.col("batch_id") == batch_id).select("isbn").distinct()
+    # Only the history of the touched ISBNs matters: filter by them first (a
+    # small semi-join that AQE broadcasts), so the aggregations below shuffle
+    # that history only.
+    log = log_all.join(touched, "isbn", "left_semi")
     folds = read_batches(spark, fold_dir, _FOLD_SCHEMA, before=batch_id).join(
-        touched.select(F.col("_ti").alias("isbn")), "isbn", "left_semi")
+        touched, "isbn", "left_semi")
 
     applied = (folds.where(F.col("kind") == "outcome")
-               .groupBy(F.col("isbn").alias("_ai")).agg(F.max("seq").alias("last_seq")))
-    plan = touched.join(applied, F.col("_ti") == F.col("_ai"), "left").select(
-        F.col("_ti").alias("isbn"),
-        (F.col("last_seq").isNotNull() & (F.col("first_new") < F.col("last_seq"))).alias("late"),
-        F.col("last_seq").isNotNull().alias("seen"))
-    late = plan.where("late").select("isbn")
-    on_time = plan.where("NOT late").select("isbn", "seen")
-
-    current = _latest_isbn_state(folds).select("store_id", "isbn", "quantity")
-    start = (current.join(on_time.where("seen").select("isbn"), "isbn", "left_semi")
-             .unionByName(initial_stock.join(on_time.where("NOT seen").select("isbn"), "isbn",
-                                             "left_semi"))
-             .unionByName(initial_stock.join(late, "isbn", "left_semi")))
-    requests = (this.join(on_time.select("isbn"), "isbn", "left_semi")
-                .unionByName(log.drop("batch_id").join(late, "isbn", "left_semi")))
-    fold = transfers.move_fold(start.select("store_id", "isbn", "quantity"), requests, stores)
+               .groupBy("isbn", "batch_id").agg(F.max("seq").alias("max_seq")))
+    after = Window.partitionBy("isbn").orderBy("batch_id").rowsBetween(1, Window.unboundedFollowing)
+    logged_later = (log.groupBy("isbn", "batch_id").agg(F.min("seq").alias("min_seq"))
+                    .withColumn("later_min", F.min("min_seq").over(after))
+                    .select(F.col("isbn").alias("_li"), F.col("batch_id").alias("_lb"),
+                            "later_min"))
+    valid = (applied.join(logged_later, (F.col("isbn") == F.col("_li"))
+                          & (F.col("batch_id") == F.col("_lb")), "inner")
+             .where(F.col("max_seq") < F.col("later_min")))
+    base = valid.groupBy("isbn").agg(
+        F.max_by("batch_id", "batch_id").alias("base_batch"),
+        F.max_by("max_seq", "batch_id").alias("base_seq"))
+
+    from_snapshot = (folds.where(F.col("kind").isin("stock", "quarantine"))
+                     .join(base, (folds["isbn"] == base["isbn"])
+                           & (folds["batch_id"] == base["base_batch"]), "left_semi"))
+    from_initial = initial_stock.join(touched.join(base, "isbn", "left_anti"), "isbn", "left_semi")
+    start = (from_snapshot.select("store_id", "isbn", "quantity")
+             .unionByName(from_initial.select("store_id", "isbn", "quantity")))
+    requests = (log.join(base.select("isbn", "base_seq"), "isbn", "left")
+                .where(F.col("base_seq").isNull() | (F.col("seq") > F.col("base_seq")))
+                .drop("base_seq", "batch_id"))
+    fold = transfers.move_fold(start, requests, stores)
     write_batch(fold, fold_dir, batch_id)
 
 

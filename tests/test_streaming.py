@@ -98,3 +98,32 @@ def test_ingest_quarantines_ids_repeated_in_later_files(spark, data_dir, tmp_pat
     rules = spark.read.parquet(f"{out}/review_ingest_stream/quarantine").where(f"id = {rid}")
     assert rules.count() == 2 and all("primary_key" in r["rules"] for r in rules.collect())
     assert Counter(r["id"] for r in clean.collect()).most_common(1)[0][1] == 1
+
+
+def test_move_stream_with_arrival_order_shuffled(spark, small_dir, tmp_path):
+    """Requests arriving in a random order, so many come after later seqs of their ISBN."""
+    import random
+
+    import pyarrow as pa
+
+    src, out = str(tmp_path / "src"), str(tmp_path / "out")
+    names = _split(small_dir, "move_requests", src, pieces=6, first=0)
+    rows = pq.read_table(f"{small_dir}/move_requests.parquet")
+    order = list(range(rows.num_rows))
+    random.Random(7).shuffle(order)
+    shuffled = rows.take(pa.array(order))
+    size = -(-rows.num_rows // len(names))
+    for i in range(3):
+        pq.write_table(shuffled.slice(i * size, size), names[i])
+    jobs.move_requests_stream(spark, src, output_dir=out, max_files_per_trigger=1)
+    for i in range(3, len(names)):
+        pq.write_table(shuffled.slice(i * size, size), names[i])
+    got = {r["seq"]: r["status"] for r in
+           jobs.move_requests_stream(spark, src, output_dir=out, max_files_per_trigger=1).collect()}
+    stock_rows = [tuple(r.values()) for r in pq.read_table(f"{small_dir}/stores_inventory.parquet")
+                  .select(["store_id", "isbn", "quantity"]).to_pylist()]
+    stores = {r["id"] for r in pq.read_table(f"{small_dir}/stores.parquet").to_pylist()}
+    status, stock, _ = replay(stock_rows, stores, rows.to_pylist())
+    assert got == status
+    final = spark.read.parquet(f"{out}/move_requests_stream/stock").collect()
+    assert {(r["store_id"], r["isbn"]): r["quantity"] for r in final} == stock
