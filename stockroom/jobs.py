@@ -204,6 +204,11 @@ def monthly_review_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalogue.monthly_review_trend(Tables(spark, data_dir))
 
 
+def rebalance_opportunities(spark: SparkSession, data_dir: str, threshold: int = 20) -> DataFrame:
+    """Per city and ISBN: overstocked stores, their surplus and stores without the ISBN."""
+    return catalogue.rebalance_opportunities(Tables(spark, data_dir), threshold)
+
+
 # ---------------------------------------------------------------------------
 # Data quality
 # ---------------------------------------------------------------------------

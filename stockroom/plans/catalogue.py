@@ -495,3 +495,45 @@ SELECT CAST(date_trunc('month', date_submitted) AS DATE) AS month, CAST(count(*)
        avg(CASE WHEN rating BETWEEN 0 AND 5 THEN rating END) AS mean_rating
 FROM reviews GROUP BY CAST(date_trunc('month', date_submitted) AS DATE)
 """
+
+
+def rebalance_opportunities(tables: Tables, threshold: int = 20) -> DataFrame:
+    """Per city and ISBN: stores holding more than ``threshold`` copies, their surplus above it,
+    and stores of the same city with no stock line for the ISBN, where both exist.
+
+    These are the places where a move inside one city could fill an empty shelf.  Counts
+    only, never store pairs: stock is reduced to one row per (city, ISBN, store), then to one
+    row per (city, ISBN), and joined to the number of stores per city (NULL city as a city of
+    its own).  Stock rows count as stored; rows of unknown stores are left out.
+    """
+    stores = tables["stores"].select(F.col("id").alias("sid"), "city")
+    stock = tables["stores_inventory"].select("store_id", "isbn", "quantity")
+    over = F.greatest(F.col("quantity") - F.lit(threshold), F.lit(0))
+    per_store = (stock.join(stores, stock["store_id"] == stores["sid"], "inner")
+                 .groupBy("city", "isbn", "store_id")
+                 .agg(F.sum(over).alias("_surplus"),
+                      F.max((F.col("quantity") > threshold).cast("int")).alias("_over")))
+    per_isbn = per_store.groupBy("city", "isbn").agg(
+        F.count(F.lit(1)).alias("stocking_stores"),
+        F.coalesce(F.sum("_over"), F.lit(0)).cast("long").alias("overstocked_stores"),
+        F.coalesce(F.sum("_surplus"), F.lit(0)).cast("long").alias("surplus"))
+    per_city = stores.groupBy(F.col("city").alias("_city")).agg(F.count(F.lit(1)).alias("_stores"))
+    j = per_isbn.join(per_city, per_isbn["city"].eqNullSafe(per_city["_city"]), "inner")
+    return (j.select("city", "isbn", "overstocked_stores", "surplus",
+                     (F.col("_stores") - F.col("stocking_stores")).alias("stores_without"))
+            .where((F.col("surplus") > 0) & (F.col("stores_without") > 0)))
+
+
+REBALANCE_OPPORTUNITIES_SQL = """
+WITH held AS (
+  SELECT s.city, si.isbn, count(DISTINCT si.store_id) AS stocking_stores,
+         count(DISTINCT CASE WHEN si.quantity > 20 THEN si.store_id END) AS overstocked_stores,
+         coalesce(sum(greatest(si.quantity - 20, 0)), 0) AS surplus
+  FROM stores_inventory si JOIN stores s ON s.id = si.store_id
+  GROUP BY s.city, si.isbn),
+per_city AS (SELECT city, count(*) AS stores FROM stores GROUP BY city)
+SELECT h.city, h.isbn, CAST(h.overstocked_stores AS BIGINT) AS overstocked_stores,
+       CAST(h.surplus AS BIGINT) AS surplus, CAST(pc.stores - h.stocking_stores AS BIGINT) AS stores_without
+FROM held h JOIN per_city pc ON pc.city IS NOT DISTINCT FROM h.city
+WHERE h.surplus > 0 AND pc.stores - h.stocking_stores > 0
+"""

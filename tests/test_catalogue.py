@@ -13,7 +13,7 @@ NAMES = ["book_stock_totals", "book_genre_lists", "book_publisher_lists", "book_
          "books_without_reviews", "namesake_authors", "lookalike_books",
          "customer_review_summary", "author_title_counts", "top_authors_by_stock_value",
          "stock_value_by_city", "author_review_summary", "language_stock_summary",
-         "monthly_review_trend"]
+         "monthly_review_trend", "rebalance_opportunities"]
 
 
 @pytest.mark.parametrize("name", NAMES)
