@@ -380,10 +380,9 @@ def incremental_runs(spark: SparkSession, tables: Mapping[str, DataFrame], data_
 def stock_keys(stock: DataFrame) -> DataFrame:
     """Per stock key (store_id, isbn): its number of distinct rows and, if one, its quantity.
 
-    A NULL quantity counts as a value of its own.  The single distinct
-    aggregate is planned with one shuffle on the key (the distinct quantities
-    are merged within the key's partition after a map-side combine), instead
-    of a shuffle for ``distinct`` followed by another for the count.
+    A NULL quantity counts as a value of its own.  The distinct aggregate
+    combines repeated (key, quantity) rows map-side before its first shuffle,
+    and the per-key count needs no join back to the rows.
     """
     q = F.col("quantity")
     per_key = stock.groupBy("store_id", "isbn").agg(
