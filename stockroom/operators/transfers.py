@@ -187,6 +187,25 @@ class _IsbnFold:
                 out.add_state("quarantine", store, self.isbn, quantity)
 
 
+def _as_list(col: pa.Array) -> list:
+    """An Arrow column as a Python list, NULL as None.
+
+    Goes through NumPy, which is many times faster than ``to_pylist`` for
+    the fold's integer and boolean columns; text with NULLs takes the plain
+    path.
+    """
+    if col.null_count == 0:
+        return col.to_numpy(zero_copy_only=False).tolist()
+    if col.null_count == len(col):
+        return [None] * len(col)
+    if pa.types.is_integer(col.type) or pa.types.is_boolean(col.type):
+        filler = False if pa.types.is_boolean(col.type) else 0
+        values = col.fill_null(filler).to_numpy(zero_copy_only=False).astype(object)
+        values[col.is_null().to_numpy(zero_copy_only=False)] = None
+        return values.tolist()
+    return col.to_pylist()
+
+
 def fold_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Fold every ISBN of one bucket; rows arrive sorted by (isbn, kind, seq).
 
@@ -202,7 +221,7 @@ def fold_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     ambiguous: set = set()
     last_seq = None
     for batch in batches:
-        cols = batch.to_pydict()
+        cols = {name: _as_list(batch.column(i)) for i, name in enumerate(batch.schema.names)}
         out_isbn, out_seq, out_status = out.outcomes
         for isbn, kind, store, qty, seq, src, dst, known in zip(
                 cols["isbn"], cols["kind"], cols["store_id"], cols["quantity"], cols["seq"],
