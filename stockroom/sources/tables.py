@@ -96,17 +96,14 @@ def is_complete(spark: SparkSession, path: str) -> bool:
 def work_dir(spark: SparkSession, explicit: str | None = None) -> str:
     """The shared folder that jobs write their tables and state under.
 
-    An explicit folder wins; otherwise the cluster's ``spark.checkpoint.dir``
-    is used.  There is deliberately no fallback to a machine-local folder.
+    An explicit folder wins, then the cluster's ``spark.checkpoint.dir``, then a folder in the
+    session's warehouse.  There is deliberately no fallback to a machine-local folder.
     """
     if explicit:
         return explicit.rstrip("/")
-    configured = spark.conf.get("spark.checkpoint.dir", None)
+    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not configured:
-        configured = spark.sparkContext.getCheckpointDir()
-    if not configured:
-        raise RuntimeError(
-            "no work folder: pass output_dir or set spark.checkpoint.dir to a shared folder")
+        configured = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_work"
     return configured.rstrip("/")
 
 
