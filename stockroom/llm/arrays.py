@@ -9,7 +9,7 @@ import pyarrow as pa
 
 #: Texts are handled in slices of about so many characters, so that a batch's temporary arrays
 #: stay small however long its texts are.  A text is never cut.
-SLICE_CHARS = 1 << 20
+SLICE_CHARS = 1 << 19
 
 
 def slices(texts: Iterable[str | None]) -> Iterator[list[str]]:

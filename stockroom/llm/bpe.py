@@ -29,7 +29,7 @@ WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{
 _SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 CHUNKS = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
 #: Encodings of so many distinct chunks are remembered in a task before it starts afresh.
-REMEMBERED = 300_000
+REMEMBERED = 150_000
 NEVER = np.iinfo(np.int64).max
 
 
@@ -159,6 +159,11 @@ class Vocabulary:
         firsts[redo], counts[redo] = len(ids) + np.cumsum(lengths) - lengths, lengths
         return np.concatenate([ids, exact])[ranges(firsts, counts)], counts
 
+    def text(self, tokens: np.ndarray) -> str:
+        tokens = tokens[(tokens >= 0) & (tokens < self.size)]
+        data = self.bytes[ranges(self.byte_starts[tokens], self.byte_lengths[tokens])]
+        return data.tobytes().decode("utf-8", "replace")
+
 
 @lru_cache(maxsize=2)
 def vocabulary(content: bytes) -> Vocabulary:
@@ -233,7 +238,8 @@ def encoder(tokenizer_file: str):
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         own = Encoder(vocabulary(content))
         for batch in batches:
-            yield lists([ids for part in slices(strings(batch)) for ids in own.encode(part)], pa.int32())
+            for part in slices(strings(batch)):
+                yield lists(own.encode(part), pa.int32())
 
     return encode
 
@@ -250,12 +256,8 @@ def decoder(tokenizer_file: str):
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         vocab = vocabulary(content)
         for batch in batches:
-            texts = []
-            for ids in batch:
-                tokens = np.asarray(ids.values.drop_null()) if ids.is_valid else np.empty(0, np.int32)
-                tokens = tokens[(tokens >= 0) & (tokens < vocab.size)]
-                data = vocab.bytes[ranges(vocab.byte_starts[tokens], vocab.byte_lengths[tokens])]
-                texts.append(data.tobytes().decode("utf-8", "replace"))
-            yield pa.array(texts, pa.string())
+            for at in range(0, len(batch), 256):
+                yield pa.array([vocab.text(np.asarray(ids.values.drop_null()) if ids.is_valid else np.empty(0, int))
+                                for ids in batch.slice(at, 256)], pa.string())
 
     return decode

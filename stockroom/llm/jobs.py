@@ -11,7 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockroom.llm import bpe, exact_dedup, line_dedup, mixing, token_counts
+from stockroom.llm import (bpe, exact_dedup, language_id, line_dedup, mixing, near_dedup,
+                           quality_rules, token_counts)
 from stockroom.sources.tables import table_path
 
 
@@ -34,6 +35,22 @@ def boilerplate_removed(spark: SparkSession, data_dir: str) -> DataFrame:
     return line_dedup.drop_boilerplate(read(spark, data_dir))
 
 
+def languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The predicted language of every document, from machines that saw three quarters of them."""
+    docs = read(spark, data_dir)
+    held_out = F.coalesce(language_id.held_out(F.col("doc_id")), F.lit(False))
+    model = language_id.train(docs.where(~held_out))
+    predicted = language_id.predictor(model)("text")
+    return (docs.select("doc_id", held_out.alias("held_out"), predicted.alias("p"))
+            .select("doc_id", "held_out", F.col("p.language").alias("lang_pred"), F.col("p.score").alias("score")))
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Text statistics of every document and whether the learned quality rules keep it."""
+    docs = read(spark, data_dir)
+    return quality_rules.judge_documents(docs, quality_rules.train(docs, read(spark, data_dir, "labels")))
+
+
 def encoded_and_decoded(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
     """Token counts and digests of every document's token ids and of the text decoded from them."""
     tokenizer = tokenizer or tokenizer_file("byte_bpe_50k.json")
@@ -44,6 +61,11 @@ def encoded_and_decoded(spark: SparkSession, data_dir: str, tokenizer: str | Non
         F.sha2(bpe.decoder(tokenizer)("ids").cast("binary"), 256).alias("decoded_sha256"))
 
 
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The class of near duplicates that every document belongs to."""
+    return near_dedup.near_duplicates(read(spark, data_dir))
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words the training mix takes of every document, with its source's size and target."""
     return (mixing.mix(read(spark, data_dir))
