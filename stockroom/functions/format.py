@@ -124,5 +124,6 @@ def swedish_month(ts) -> Column:
 def format_datetime_sv(ts) -> Column:
     """``'07:05 - 3 maj 2024'``: 24-hour time, day without zero, Swedish month."""
     t = _col(ts)
-    return F.concat(F.date_format(t, "HH:mm"), F.lit(" - "), F.dayofmonth(t).cast("string"),
-                    F.lit(" "), swedish_month(t), F.lit(" "), F.date_format(t, "yyyy"))
+    # date_format would convert a time without a zone through the session's zone.
+    return F.when(t.isNotNull(), F.format_string(
+        "%02d:%02d - %d %s %04d", F.hour(t), F.minute(t), F.dayofmonth(t), swedish_month(t), F.year(t)))

@@ -288,17 +288,22 @@ def load_stock_with_defaults(spark: SparkSession, path: str) -> DataFrame:
 
 def move_book(spark: SparkSession, data_dir: str, from_store_id: int | None = None,
               to_store_id: int | None = None, isbn: str | None = None,
-              quantity: int | None = 1, output_dir: str | None = None) -> DataFrame:
+              quantity: int | None = None, output_dir: str | None = None) -> DataFrame:
     """Move copies of one ISBN between two stores; returns the new stock snapshot.
 
-    Without explicit parameters, the earliest logged move request (lowest
-    seq) supplies all four of them.  The status is written beside the new
-    snapshot (``outcome``) and logged.
+    Without any parameters, the earliest logged move request (lowest seq) supplies all four of
+    them; otherwise both stores and the ISBN are required, and the quantity is 1 unless given.
+    The temporary view ``move_book_outcome`` holds the move and its status.
     """
     from pyspark.sql import functions as F
 
     tables = Tables(spark, data_dir)
-    if from_store_id is None or isbn is None:
+    given = (from_store_id, to_store_id, isbn, quantity)
+    if any(x is not None for x in given):
+        if None in given[:3]:
+            raise ValueError("a move needs from_store_id, to_store_id and isbn")
+        quantity = 1 if quantity is None else quantity
+    else:
         first = tables["move_requests"].orderBy(F.col("seq").asc()).limit(1).collect()
         if not first:
             raise ValueError("no move request to take parameters from")
@@ -308,7 +313,9 @@ def move_book(spark: SparkSession, data_dir: str, from_store_id: int | None = No
     result = transfers.move_book(spark, tables["stores_inventory"], tables["stores"],
                                  from_store_id, to_store_id, isbn, quantity,
                                  new_run_dir(spark, "move_book", output_dir))
-    spark.sparkContext.setJobDescription(f"move_book: {result.status}")
+    spark.createDataFrame([(from_store_id, to_store_id, isbn, quantity, result.status)],
+                          "from_store_id long, to_store_id long, isbn string, quantity long, status string"
+                          ).createOrReplaceTempView("move_book_outcome")
     return result.stock(spark)
 
 

@@ -290,7 +290,7 @@ def data_quality_scorecard(tables: Tables) -> DataFrame:
     out = _union_all(frames)
     return out.select("table_name", "rule", F.col("table_rows").cast("long").alias("table_rows"),
                       "failing_rows",
-                      (F.col("failing_rows") / F.col("table_rows")).alias("share"))
+                      F.try_divide(F.col("failing_rows"), F.col("table_rows")).alias("share"))
 
 
 # ---------------------------------------------------------------------------

@@ -28,13 +28,13 @@ def held_out_set(reviews: DataFrame) -> DataFrame:
     return usable_reviews(reviews).where(F.col("id") % 5 == 0)
 
 
-def rating_pipeline(num_features: int = 1 << 16, max_iter: int = 20,
+def rating_pipeline(num_features: int = 1 << 16, max_iter: int = 200,
                     reg_param: float = 0.02) -> Pipeline:
     """Word pairs were tried as extra terms and lowered held-out accuracy, so words only."""
     tokens = RegexTokenizer(inputCol="text", outputCol="words", pattern=r"[^\p{L}\p{N}']+",
                             toLowercase=True, minTokenLength=1)
     tf = HashingTF(inputCol="words", outputCol="tf", numFeatures=num_features)
-    idf = IDF(inputCol="tf", outputCol="features", minDocFreq=2)
+    idf = IDF(inputCol="tf", outputCol="features", minDocFreq=0)
     label = SQLTransformer(statement="SELECT *, CAST(rating AS DOUBLE) AS label FROM __THIS__")
     lr = LogisticRegression(family="multinomial", maxIter=max_iter, regParam=reg_param,
                             elasticNetParam=0.0, featuresCol="features", labelCol="label")
@@ -46,9 +46,7 @@ def fit_rating_model(reviews: DataFrame, model_path: str | None = None) -> Pipel
     train = training_set(reviews).select("text", "rating")
     # The optimiser passes over the rows once per iteration; a table stored as
     # a few large files would otherwise keep most cores idle in every pass.
-    cores = train.sparkSession.sparkContext.defaultParallelism
-    if train.rdd.getNumPartitions() < cores:
-        train = train.repartition(cores)
+    train = train.repartition(train.sparkSession.sparkContext.defaultParallelism)
     model = rating_pipeline().fit(train)
     if model_path:
         model.write().overwrite().save(model_path)

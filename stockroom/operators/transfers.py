@@ -592,7 +592,6 @@ def move_book(spark: SparkSession, stock: DataFrame, stores: DataFrame, from_sto
     return MoveResult(status, target)
 
 
-STOCK_SCHEMA = S.STORES_INVENTORY.schema
 
 
 # ---------------------------------------------------------------------------

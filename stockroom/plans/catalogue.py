@@ -331,16 +331,6 @@ def top_authors_by_stock_value(tables: Tables, n: int = 10,
     return ranked.select("rank", "full_name", *AUTHOR_GROUP, "age", "titles", "stock_value")
 
 
-TOP_AUTHORS_BY_STOCK_VALUE_SQL = f"""
-SELECT CAST(row_number() OVER (ORDER BY stock_value DESC NULLS LAST, first_name NULLS FIRST,
-            last_name NULLS FIRST, date_of_birth NULLS FIRST, date_of_death NULLS FIRST) AS INTEGER) AS rank,
-       full_name, first_name, last_name, date_of_birth, date_of_death, age, titles, stock_value
-FROM ({reports.TITLES_PER_AUTHOR_VALUES_SQL}) v
-ORDER BY rank
-LIMIT 10
-"""
-
-
 def approx_titles_per_author(tables: Tables, lg_config_k: int = 14) -> DataFrame:
     """The author report's stocked-title counts, estimated with mergeable HLL sketches.
 
@@ -411,7 +401,8 @@ def author_review_summary(tables: Tables) -> DataFrame:
     each.  Authors without books are kept with zeros and a NULL mean.
     """
     per_isbn = ratings_per_isbn(tables).withColumnRenamed("isbn", "risbn")
-    links = tables["book_authors"].select("author_id", "isbn").distinct()
+    books = tables["books"].select(F.col("isbn13").alias("isbn"))
+    links = tables["book_authors"].select("author_id", "isbn").distinct().join(books, "isbn", "semi")
     agg = (links.join(per_isbn, links["isbn"] == per_isbn["risbn"], "left")
            .groupBy(F.col("author_id").alias("aid"))
            .agg(F.count(F.lit(1)).alias("books"), F.sum("links").alias("links"),
@@ -429,7 +420,7 @@ def author_review_summary(tables: Tables) -> DataFrame:
 AUTHOR_REVIEW_SUMMARY_SQL = f"""
 WITH r AS (SELECT br.isbn, count(*) AS links, count(rv.rating) AS ratings, sum(rv.rating) AS rating_sum
            FROM book_reviews br JOIN reviews rv ON rv.id = br.review_id GROUP BY br.isbn),
-ba AS (SELECT DISTINCT author_id, isbn FROM book_authors),
+ba AS (SELECT DISTINCT author_id, isbn FROM book_authors WHERE isbn IN (SELECT isbn13 FROM books)),
 agg AS (SELECT ba.author_id, count(*) AS books, sum(r.links) AS links, sum(r.ratings) AS ratings,
                sum(r.rating_sum) AS rating_sum
         FROM ba LEFT JOIN r ON r.isbn = ba.isbn GROUP BY ba.author_id)

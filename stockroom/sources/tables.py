@@ -30,11 +30,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(spec(name).schema).parquet(table_path(data_dir, name))
 
 
-def read_path(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Read a table stored at an explicit path with the declared schema of ``name``."""
-    return spark.read.schema(spec(name).schema).parquet(path)
-
-
 class Tables(Mapping):
     """Lazy mapping from table name to DataFrame over one data folder.
 
@@ -66,12 +61,6 @@ class Tables(Mapping):
         return Tables(self.spark, self.data_dir, {**self._overrides, name: df})
 
 
-def as_tables(spark_or_tables, data_dir: str | None = None) -> Mapping[str, DataFrame]:
-    if isinstance(spark_or_tables, Mapping):
-        return spark_or_tables
-    return Tables(spark_or_tables, data_dir)
-
-
 # ---------------------------------------------------------------------------
 # Work folders and files
 # ---------------------------------------------------------------------------

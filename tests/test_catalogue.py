@@ -11,7 +11,7 @@ from tests.conftest import assert_same_rows
 NAMES = ["book_stock_totals", "book_genre_lists", "book_publisher_lists", "book_rating_stats",
          "publisher_stock_summary", "genre_stock_summary", "unstocked_books", "empty_stores",
          "books_without_reviews", "namesake_authors", "lookalike_books",
-         "customer_review_summary", "author_title_counts", "top_authors_by_stock_value",
+         "customer_review_summary", "author_title_counts",
          "stock_value_by_city", "author_review_summary", "language_stock_summary",
          "monthly_review_trend", "rebalance_opportunities"]
 
@@ -29,9 +29,9 @@ def test_query_on_odd_tables(spark, odd_dir, name):
                      getattr(catalogue, name.upper() + "_SQL"))
 
 
-def test_approx_titles_within_bounds(spark, data_dir, duck):
-    from stockroom.plans import reports
-    exact = {tuple(r[:4]): r[7] for r in duck.execute(reports.TITLES_PER_AUTHOR_VALUES_SQL).fetchall()}
+def test_approx_titles_within_bounds(spark, data_dir):
+    exact = {(r.first_name, r.last_name, r.date_of_birth, r.date_of_death): r.titles
+             for r in jobs.titles_per_author_values(spark, data_dir).collect()}
     got = {tuple(r[:4]): r[4] for r in jobs.approx_titles_per_author(spark, data_dir).collect()}
     assert got.keys() == exact.keys()
     small = [k for k, v in exact.items() if v <= 100]

@@ -10,7 +10,6 @@ import pytest
 
 from stockroom import jobs
 from stockroom.operators import quality
-from stockroom.plans import reports
 from stockroom.streaming import reviews as stream_reviews
 from tests.conftest import bag, duck_over
 from tests.move_replay import replay
@@ -71,7 +70,6 @@ def test_check_requests_stream_reports_each_problem_once(spark, data_dir, tmp_pa
 
 
 @pytest.mark.parametrize("name,sql", [
-    ("review_listing_stream", reports.REVIEW_LISTING_SQL),
     ("book_ratings_stream", stream_reviews.BOOK_RATINGS_STREAM_SQL),
     ("review_ingest_stream", stream_reviews.REVIEW_INGEST_STREAM_SQL),
 ])
@@ -84,6 +82,15 @@ def test_review_streams_end_with_the_batch_result(spark, data_dir, tmp_path, nam
     assert bag(got.collect()) == bag(duck_over(data_dir).execute(sql).fetchall())
 
 
+def test_review_report_stream_ends_with_the_batch_report(spark, data_dir, tmp_path):
+    src, out = str(tmp_path / "src"), str(tmp_path / "out")
+    names = _split(data_dir, "reviews", src, pieces=6, first=3)
+    jobs.review_listing_stream(spark, src, output_dir=out, max_files_per_trigger=2)
+    _add_rest(data_dir, "reviews", names, 3)
+    got = jobs.review_listing_stream(spark, src, output_dir=out, max_files_per_trigger=2)
+    assert bag(got.collect()) == bag(jobs.review_listing(spark, data_dir).collect())
+
+
 def test_ingest_quarantines_ids_repeated_in_later_files(spark, data_dir, tmp_path):
     import pyarrow as pa
     src, out = str(tmp_path / "src"), str(tmp_path / "out")

@@ -164,3 +164,11 @@ def test_reports_after_moves_read_the_new_snapshot(spark, data_dir):
         "Namn", "Titlar", "Totalt i lager", "Lagervärde (SEK)"]
     details = jobs.store_inventory_details_after_moves(spark, data_dir)
     assert details.count() > 0
+
+
+def test_single_move_reports_its_status_and_refuses_half_a_request(spark, small_dir):
+    with pytest.raises(ValueError):
+        jobs.move_book(spark, small_dir, to_store_id=2, isbn="9780000000002")
+    jobs.move_book(spark, small_dir, from_store_id=-1, to_store_id=2, isbn="9780000000002")
+    outcome = spark.table("move_book_outcome").first()
+    assert (outcome.from_store_id, outcome.quantity) == (-1, 1) and outcome.status
