@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockroom.llm import (bpe, exact_dedup, language_id, line_dedup, mixing, near_dedup,
-                           quality_rules, token_counts)
+                           perplexity, quality_rules, repeat_dedup, token_counts)
 from stockroom.sources.tables import table_path
 
 
@@ -66,6 +66,18 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_dedup.near_duplicates(read(spark, data_dir))
 
 
+def repeats_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bytes removed from every document because earlier ones hold them, and what is left."""
+    return repeat_dedup.without_repeats(read(spark, data_dir)).select(
+        "doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).cast("long").alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def fluency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The perplexity of every document and whether it passes its language's threshold."""
+    return perplexity.judge_by_perplexity(read(spark, data_dir), read(spark, data_dir, "labels"))
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words the training mix takes of every document, with its source's size and target."""
     return (mixing.mix(read(spark, data_dir))
