@@ -25,7 +25,7 @@ from stockroom.llm.text import stored
 #: Bytes of the shortest repeat that is removed, and of the pieces that are hashed.
 LENGTH, PIECE = 50, 16
 #: Surroundings that one suffix array holds, about; the number of shards follows from it.
-SHARD_ROWS = 20_000
+SHARD_ROWS = 4_000
 
 
 def window_keys(data: np.ndarray) -> np.ndarray:
@@ -34,8 +34,9 @@ def window_keys(data: np.ndarray) -> np.ndarray:
         return np.empty(0, np.int64)
     hashes, size = data.astype(np.uint64) + np.uint64(1), 1
     while size < PIECE:
-        hashes = _mixed(hashes[:-size] * np.uint64(0x9E3779B97F4A7C15) + hashes[size:])
+        hashes = hashes[:-size] * np.uint64(0x9E3779B97F4A7C15 + 2 * size) + hashes[size:]
         size *= 2
+    hashes = _mixed(hashes)
     width, span = LENGTH - PIECE + 1, 1
     while span * 2 <= width:
         hashes = np.minimum(hashes[:-span], hashes[span:])
@@ -93,12 +94,12 @@ def suffix_array(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.nda
     the longest part; the same ranks then give the common lengths.
     """
     n, size = len(data), 1
-    place, levels = np.arange(n), [np.unique(data, return_inverse=True)[1] + 1]
+    place, levels = np.arange(n), [np.unique(data, return_inverse=True)[1].astype(np.int32) + 1]
     longest = int((ends - place).max())
     while size < longest and levels[-1].max() < n:
         rank = levels[-1]
         after = np.where(place + size < ends, rank[np.minimum(place + size, n - 1)], 0)
-        levels.append(np.unique(rank * (n + 1) + after, return_inverse=True)[1] + 1)
+        levels.append(np.unique(rank * np.int64(n + 1) + after, return_inverse=True)[1].astype(np.int32) + 1)
         size *= 2
     order = np.argsort(levels[-1], kind="stable")
     common = np.zeros(n, np.int64)
@@ -180,8 +181,10 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
     merged = stored(parts.groupBy("key", "digest").agg(F.min("doc_id").alias("first_id"), F.first("part").alias("part")),
                     "repeat-merged")
     whole = merged.select("key", "digest", F.lit(0).alias("from"), F.octet_length("part").alias("length"), "first_id")
-    shards = max(1, merged.count() // SHARD_ROWS)
-    inner = (merged.withColumn("shard", F.pmod(F.xxhash64("key"), F.lit(shards))).groupBy("shard")
+    # Where all surroundings of a key are equal, there is nothing to find inside them.
+    several = stored(merged.groupBy("key").count().where("count > 1"), "repeat-several")
+    shards = 1 + (several.agg(F.sum("count")).first()[0] or 0) // SHARD_ROWS
+    inner = (merged.join(several, "key", "semi").withColumn("shard", F.pmod(F.xxhash64("key"), F.lit(shards))).groupBy("shard")
              .applyInArrow(_earlier_passages, "key long, digest binary, from int, length int, first_id long"))
     found = stored(whole.unionByName(inner), "repeat-found")
     return (parts.select("doc_id", "key", "digest", "start").join(found, ["key", "digest"])
