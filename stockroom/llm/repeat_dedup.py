@@ -4,8 +4,8 @@ One suffix array over a whole corpus can't be split.  Here every passage goes to
 own bytes choose: the smallest hash among the short pieces of a 50-byte string is the same
 wherever the string stands, so all its occurrences meet under that key.  Only keys that two
 documents share take part, and equal surroundings are merged first, however many copies there
-are.  In each shard a suffix array with common-prefix lengths is scanned with a stack for maximal
-repeats, each with all its occurrences.
+are.  In each shard a suffix array with common-prefix lengths gives every repeat with all its
+occurrences.
 """
 
 from __future__ import annotations
@@ -116,37 +116,14 @@ def suffix_array(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.nda
     return order, common
 
 
-def maximal_repeats(data: np.ndarray, ends: np.ndarray, least: int = LENGTH) -> Iterator[tuple[int, np.ndarray]]:
-    """Every maximal repeat of ``least`` bytes or more: its length and all its places.
+def _earlier_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of one shard's parts, the ranges that a document before the part's own first one holds.
 
-    An interval of the suffix array whose suffixes share a prefix is a repeat that can't be
-    extended to the right.  It is maximal if the bytes before its places differ as well.
+    Neighbours in the suffix array with ``LENGTH`` bytes or more in common form an interval, which
+    has all places of a string.  Strings that extend one another leftwards and have the same
+    first document are given as one range.
     """
-    order, common = suffix_array(data, ends)
-    starts = np.r_[True, ends[1:] != ends[:-1]]
-    # A part's first byte has nothing before it, which differs from everything.
-    before = np.where(starts, -1 - np.arange(len(data)), np.r_[0, data[:-1]])[order]
-    changes = np.r_[0, np.cumsum(before[1:] != before[:-1])]
-    common = np.where(common >= least, common, 0)
-    at = np.flatnonzero(common)
-    if not len(at):
-        return
-    at = np.unique(np.r_[at, np.minimum(at + 1, len(common))])
-    stack: list[tuple[int, int]] = []
-    for i, length in zip(at.tolist(), np.r_[common, 0][at].tolist()):
-        first = i - 1
-        while stack and stack[-1][0] > length:
-            shared, first = stack.pop()
-            if changes[i - 1] > changes[first]:
-                yield shared, order[first:i]
-        if length and (not stack or stack[-1][0] < length):
-            stack.append((length, first))
-
-
-def _earlier_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of one shard's parts: the ranges that a document before the part's first one holds too, and
-    the ranges that first document has, each with the first document that holds it."""
-    table = pa.Table.from_batches(list(batches))
+    table = pa.Table.from_batches(list(batches)).combine_chunks()
     if not len(table):
         return
     parts = table["part"].to_pylist()
@@ -154,20 +131,20 @@ def _earlier_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
     lengths = np.fromiter(map(len, parts), np.int64, len(parts))
     stops = np.cumsum(lengths)
     part_of = np.repeat(np.arange(len(parts)), lengths)
-    owner = np.asarray(table["first_id"])
-    part, start, length, first = [], [], [], []
-    for size, places in maximal_repeats(data, stops[part_of]):
-        own = part_of[places]
-        part.append(own)
-        start.append(places - (stops - lengths)[own])
-        length.append(np.full(len(places), size))
-        first.append(np.full(len(places), owner[own].min()))
-    if part:
-        own = np.concatenate(part)
-        yield pa.RecordBatch.from_arrays(
-            [table["key"].combine_chunks().take(pa.array(own)), table["digest"].combine_chunks().take(pa.array(own)),
-             pa.array(np.concatenate(start), pa.int32()), pa.array(np.concatenate(length), pa.int32()),
-             pa.array(np.concatenate(first), pa.int64())], ["key", "digest", "from", "length", "first_id"])
+    owner = np.asarray(table["first_id"])[part_of]
+    order, common = suffix_array(data, stops[part_of])
+    opens = np.flatnonzero(common < LENGTH)
+    first = np.empty(len(data), np.int64)
+    first[order] = np.repeat(np.minimum.reduceat(owner[order], opens), np.diff(np.r_[opens, len(data)]))
+    at = np.flatnonzero(first < owner)
+    new = np.r_[True, (np.diff(at) != 1) | (first[at[1:]] != first[at[:-1]]) | (part_of[at[1:]] != part_of[at[:-1]])]
+    starts = at[new[:len(at)]]
+    counts = np.diff(np.r_[np.flatnonzero(new[:len(at)]), len(at)])
+    own = part_of[starts]
+    yield pa.RecordBatch.from_arrays(
+        [table["key"].take(pa.array(own)).combine_chunks(), table["digest"].take(pa.array(own)).combine_chunks(),
+         pa.array(starts - (stops - lengths)[own], pa.int32()), pa.array(counts + LENGTH - 1, pa.int32()),
+         pa.array(first[starts], pa.int64())], ["key", "digest", "from", "length", "first_id"])
 
 
 def repeated_ranges(docs: DataFrame) -> DataFrame:

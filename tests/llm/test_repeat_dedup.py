@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import os
 import random
 
 import numpy as np
 
-from stockroom.llm.repeat_dedup import maximal_repeats, without_repeats
+from stockroom.llm.repeat_dedup import suffix_array, without_repeats
 
 
 def expected(rows):
@@ -50,7 +51,11 @@ def test_no_documents(spark):
     assert without_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
 
-def test_maximal_repeats_have_all_their_places():
-    data = np.frombuffer(b"xabcdyabcdzabc", np.uint8)
-    found = {(n, tuple(sorted(p.tolist()))) for n, p in maximal_repeats(data, np.full(len(data), len(data)), 2)}
-    assert found == {(4, (1, 6)), (3, (1, 6, 11))}
+def test_suffix_array_and_common_lengths():
+    parts = [b"xabcdyabcdzabc", b"abcd" * 9, b"", b"a", b"abcdy"]
+    data = np.frombuffer(b"".join(parts), np.uint8)
+    ends = np.repeat(np.cumsum([len(p) for p in parts]), [len(p) for p in parts])
+    order, common = suffix_array(data, ends)
+    suffixes = [data[i:ends[i]].tobytes() for i in order]
+    assert suffixes == sorted(suffixes)
+    assert common[1:].tolist() == [len(os.path.commonprefix(p)) for p in zip(suffixes, suffixes[1:])]
