@@ -86,17 +86,17 @@ def _surroundings():
     return parts
 
 
-def suffix_array(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def suffix_array(data: np.ndarray, ends: np.ndarray, depth: int = LENGTH) -> tuple[np.ndarray, np.ndarray]:
     """Suffixes of the parts in ``data`` in order, each up to its part's end (``ends`` per byte),
     and the bytes that each has in common with the one before it.
 
-    Ranks by the first 1, 2, 4 ... bytes are refined until they tell all suffixes apart or reach
-    the longest part; the same ranks then give the common lengths.
+    Ranks by the first 1, 2, 4 ... bytes are refined until they tell all suffixes apart or take
+    in ``depth`` bytes; the same ranks then give the common lengths.  Suffixes that agree that
+    far stand in any order, and their common length is at least ``depth``.
     """
     n, size = len(data), 1
     place, levels = np.arange(n), [np.unique(data, return_inverse=True)[1].astype(np.int32) + 1]
-    longest = int((ends - place).max())
-    while size < longest and levels[-1].max() < n:
+    while size < depth and levels[-1].max() < n:
         rank = levels[-1]
         after = np.where(place + size < ends, rank[np.minimum(place + size, n - 1)], 0)
         levels.append(np.unique(rank * np.int64(n + 1) + after, return_inverse=True)[1].astype(np.int32) + 1)
@@ -106,13 +106,11 @@ def suffix_array(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.nda
     a, b = order[:-1].copy(), order[1:].copy()
     left = np.minimum(ends[a] - a, ends[b] - b)
     for level in range(len(levels) - 1, -1, -1):
-        for _ in range(2 if level == len(levels) - 1 else 1):
-            fits = left >= 1 << level
-            at = np.flatnonzero(fits)
-            at = at[levels[level][a[at]] == levels[level][b[at]]]
-            a[at], b[at], left[at] = a[at] + (1 << level), b[at] + (1 << level), left[at] - (1 << level)
-            a, b = np.minimum(a, n - 1), np.minimum(b, n - 1)
-            common[at + 1] += 1 << level
+        at = np.flatnonzero(left >= 1 << level)
+        at = at[levels[level][a[at]] == levels[level][b[at]]]
+        a[at], b[at], left[at] = a[at] + (1 << level), b[at] + (1 << level), left[at] - (1 << level)
+        a, b = np.minimum(a, n - 1), np.minimum(b, n - 1)
+        common[at + 1] += 1 << level
     return order, common
 
 

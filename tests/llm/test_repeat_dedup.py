@@ -55,7 +55,7 @@ def test_suffix_array_and_common_lengths():
     parts = [b"xabcdyabcdzabc", b"abcd" * 9, b"", b"a", b"abcdy"]
     data = np.frombuffer(b"".join(parts), np.uint8)
     ends = np.repeat(np.cumsum([len(p) for p in parts]), [len(p) for p in parts])
-    order, common = suffix_array(data, ends)
+    order, common = suffix_array(data, ends, depth=64)
     suffixes = [data[i:ends[i]].tobytes() for i in order]
     assert suffixes == sorted(suffixes)
     assert common[1:].tolist() == [len(os.path.commonprefix(p)) for p in zip(suffixes, suffixes[1:])]
