@@ -15,7 +15,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from stockroom.operators import quality, transfers
-from stockroom.plans import catalogue, reports
+from stockroom.plans import catalogue, report_views, reports
 from stockroom.sources.tables import Tables, new_run_dir, register_view, write_parquet
 
 
@@ -36,6 +36,13 @@ def _report(spark: SparkSession, data_dir: str, name: str,
     return write_report(spark, df, name, output_dir)
 
 
+def _live_report(spark: SparkSession, data_dir: str, name: str, text: Callable[..., str],
+                 labels: Mapping[str, str], output_dir: str | None, **options) -> DataFrame:
+    """Register a report's view, which follows the table files, and write what it shows now."""
+    df = report_views.register_live_view(spark, data_dir, name, text, labels, **options)
+    return write_report(spark, df, name, output_dir)
+
+
 # ---------------------------------------------------------------------------
 # The bookshop's five reports and their typed cores
 # ---------------------------------------------------------------------------
@@ -43,9 +50,8 @@ def _report(spark: SparkSession, data_dir: str, name: str,
 def titles_per_author(spark: SparkSession, data_dir: str, as_of: str = reports.DEFAULT_AS_OF,
                       output_dir: str | None = None) -> DataFrame:
     """Author report: name, age label, stocked titles and stock value per author."""
-    return _report(spark, data_dir, "titles_per_author",
-                   lambda t: reports.titles_per_author(t, as_of),
-                   reports.TITLES_PER_AUTHOR_LABELS, output_dir)
+    return _live_report(spark, data_dir, "titles_per_author", report_views.titles_per_author,
+                        reports.TITLES_PER_AUTHOR_LABELS, output_dir, as_of=as_of)
 
 
 def titles_per_author_values(spark: SparkSession, data_dir: str,
@@ -59,8 +65,8 @@ def titles_per_author_values(spark: SparkSession, data_dir: str,
 def store_inventory_summary(spark: SparkSession, data_dir: str,
                             output_dir: str | None = None) -> DataFrame:
     """Store summary: stock lines, copies and stock value per store, empty stores kept."""
-    return _report(spark, data_dir, "store_inventory_summary", reports.store_inventory_summary,
-                   reports.STORE_INVENTORY_SUMMARY_LABELS, output_dir)
+    return _live_report(spark, data_dir, "store_inventory_summary", report_views.store_inventory_summary,
+                        reports.STORE_INVENTORY_SUMMARY_LABELS, output_dir)
 
 
 def store_inventory_values(spark: SparkSession, data_dir: str,
@@ -73,8 +79,8 @@ def store_inventory_values(spark: SparkSession, data_dir: str,
 def store_inventory_details(spark: SparkSession, data_dir: str,
                             output_dir: str | None = None) -> DataFrame:
     """Store detail report: distinct stock lines per store with formatted values."""
-    return _report(spark, data_dir, "store_inventory_details", reports.store_inventory_details,
-                   reports.STORE_INVENTORY_DETAILS_LABELS, output_dir)
+    return _live_report(spark, data_dir, "store_inventory_details", report_views.store_inventory_details,
+                        reports.STORE_INVENTORY_DETAILS_LABELS, output_dir)
 
 
 def store_inventory_detail_values(spark: SparkSession, data_dir: str,
@@ -86,8 +92,8 @@ def store_inventory_detail_values(spark: SparkSession, data_dir: str,
 
 def book_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Book summary: one catalogue entry per look-alike group with rating and lists."""
-    return _report(spark, data_dir, "book_summary", reports.book_summary,
-                   reports.BOOK_SUMMARY_LABELS, output_dir)
+    return _live_report(spark, data_dir, "book_summary", report_views.book_summary,
+                        reports.BOOK_SUMMARY_LABELS, output_dir)
 
 
 def book_summary_values(spark: SparkSession, data_dir: str,
@@ -99,8 +105,8 @@ def book_summary_values(spark: SparkSession, data_dir: str,
 
 def review_listing(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Review report: every review of a book by a known customer."""
-    return _report(spark, data_dir, "review_listing", reports.review_listing,
-                   reports.REVIEW_LISTING_LABELS, output_dir)
+    return _live_report(spark, data_dir, "review_listing", report_views.review_listing,
+                        reports.REVIEW_LISTING_LABELS, output_dir)
 
 
 # ---------------------------------------------------------------------------
@@ -365,6 +371,14 @@ def stock_conservation_check(spark: SparkSession, data_dir: str,
         run.outcomes(spark), tables["move_requests"])
 
 
+def store_move_balance(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Per store: starting copies, copies received and sent by moves, and the net change."""
+    tables = Tables(spark, data_dir)
+    run = transfers.batch_run(spark, tables, data_dir, output_dir)
+    return transfers.store_move_balance(tables["stores"], transfers.initial_stock(tables["stores_inventory"]),
+                                        run.outcomes(spark), tables["move_requests"])
+
+
 def _after_moves_report(spark: SparkSession, data_dir: str, name: str, build, labels,
                         output_dir: str | None) -> DataFrame:
     tables = Tables(spark, data_dir)

@@ -304,9 +304,11 @@ def move_fold(stock: DataFrame, requests: DataFrame, stores: DataFrame,
     # partitions, while one Python call folds a whole bucket instead of one
     # call per ISBN.  A plain repartition could be dropped by the planner when
     # the input already looks hash-partitioned on isbn.
-    bucket = F.pmod(F.xxhash64("isbn"), F.lit(parts))
+    # The bucket is the partition's number: hashing it again would leave some
+    # partitions empty and give others several buckets.
+    bucket = F.pmod(F.xxhash64("isbn"), F.lit(parts)).cast("int")
     ordered = (both.withColumn("_bucket", bucket)
-               .repartition(parts, "_bucket")
+               .repartitionById(parts, F.col("_bucket"))
                .sortWithinPartitions("_bucket", "isbn", "kind", "seq", "store_id", "quantity"))
     return ordered.groupBy("_bucket").applyInArrow(fold_partition, FOLD_SCHEMA)
 
@@ -518,6 +520,29 @@ def stock_conservation_check(before: DataFrame, after: DataFrame, outcomes: Data
                     F.coalesce("moves", F.lit(0)).cast("long").alias("moves"))
 
 
+def store_move_balance(stores: DataFrame, before: DataFrame, outcomes: DataFrame,
+                       requests: DataFrame) -> DataFrame:
+    """Per store: copies before the batch, received and sent by its moves, and the net change.
+
+    A move within one store changes nothing and isn't counted.  Stores without stock or moves
+    have zeros.
+    """
+    moved = (outcomes.where(F.col("status") == MOVED).join(requests_by_seq(requests), "seq")
+             .where(~F.col("from_store_id").eqNullSafe(F.col("to_store_id"))))
+    n, none = F.col("quantity").cast("long"), F.lit(0).cast("long")
+    sides = F.array(F.struct(F.col("to_store_id").alias("store"), n.alias("received"), none.alias("sent")),
+                    F.struct(F.col("from_store_id").alias("store"), none.alias("received"), n.alias("sent")))
+    flows = moved.select(F.inline(sides)).groupBy("store").agg(
+        F.sum("received").alias("received"), F.sum("sent").alias("sent"))
+    held = before.groupBy("store_id").agg(F.sum("quantity").alias("starting_copies"))
+    joined = (stores.select(F.col("id").alias("sid"), "name")
+              .join(held, F.col("sid") == F.col("store_id"), "left")
+              .join(flows, F.col("sid") == F.col("store"), "left")
+              .fillna(0, ["starting_copies", "received", "sent"]))
+    return joined.select(F.col("sid").alias("store_id"), "name", "starting_copies", "received", "sent",
+                         (F.col("received") - F.col("sent")).alias("net_change"))
+
+
 # ---------------------------------------------------------------------------
 # A single move
 # ---------------------------------------------------------------------------
@@ -599,8 +624,11 @@ def move_book(spark: SparkSession, stock: DataFrame, stores: DataFrame, from_sto
 # ---------------------------------------------------------------------------
 
 def isbn_shard(shards: int):
-    """The shard that owns an ISBN: a stable hash of its exact text."""
-    return F.pmod(F.xxhash64(F.col("isbn")), F.lit(shards))
+    """The shard that owns an ISBN: a stable hash of its exact text.
+
+    The salt keeps shards independent of the fold's buckets, so each shard fills all of its own.
+    """
+    return F.pmod(F.xxhash64(F.col("isbn"), F.lit("shard")), F.lit(shards))
 
 
 def concurrent_moves(spark: SparkSession, stock: DataFrame, requests: DataFrame,

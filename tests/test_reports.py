@@ -5,9 +5,12 @@ from __future__ import annotations
 import datetime as dt
 from collections import Counter
 
+import pytest
+
 from stockroom import jobs
 from stockroom.plans import reports
 from stockroom.sources import schema as S
+from tests.conftest import bag
 
 
 def test_report_view_has_swedish_headers(spark, small_dir):
@@ -106,3 +109,25 @@ def test_review_listing_in_a_zone_with_summer_time(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
     assert [(r.bok, r.recension, r.datum) for r in rows] == [("A", "Bra", "02:30 - 31 mars 2024")]
+
+
+@pytest.mark.parametrize("name", ["titles_per_author", "store_inventory_summary", "store_inventory_details",
+                                  "book_summary", "review_listing"])
+def test_views_show_what_the_dataframe_reports_give(spark, data_dir, odd_dir, name):
+    for folder in (data_dir, odd_dir):
+        view, plan = getattr(jobs, name)(spark, folder), getattr(reports, name)(jobs.Tables(spark, folder))
+        assert view.dtypes == plan.dtypes
+        assert bag(view.collect()) == bag(plan.collect())
+
+
+def test_a_report_view_shows_stock_appended_later(spark, tmp_path):
+    # Made-up rows: one store and one book; its stock arrives in two parts.
+    book = ("9780000000001", "A", None, 2.5, dt.date(2001, 1, 1), 1, None, None, None, None)
+    parts = _tables(spark, stores=[(1, "Bok", "Gatan 1", None, None)], books=[book],
+                    stores_inventory=[(1, "9780000000001", 4)])
+    for name in ("stores", "books", "stores_inventory"):
+        parts[name].write.parquet(f"{tmp_path}/{name}.parquet")
+    jobs.store_inventory_summary(spark, str(tmp_path))
+    assert [tuple(r)[1:3] for r in spark.table("store_inventory_summary").collect()] == [(1, "04 st")]
+    parts["stores_inventory"].write.mode("append").parquet(f"{tmp_path}/stores_inventory.parquet")
+    assert [tuple(r)[1:3] for r in spark.table("store_inventory_summary").collect()] == [(2, "08 st")]

@@ -91,6 +91,23 @@ def test_redelivered_and_shuffled_requests_apply_once_in_seq_order(spark, tmp_pa
     assert got == {1: "moved", 2: "insufficient_stock"}
 
 
+def test_every_partition_gets_moves_to_fold(spark, data_dir):
+    t = jobs.Tables(spark, data_dir)
+    for shard in (F.lit(True), transfers.isbn_shard(4) == 0):
+        folded = transfers.move_fold(t["stores_inventory"].where(shard), t["move_requests"].where(shard),
+                                     t["stores"], 8)
+        assert folded.select(F.spark_partition_id()).distinct().count() == 8
+
+
+def test_move_balance_leads_to_the_stock_after_the_moves(spark, data_dir, odd_dir):
+    for folder in (data_dir, odd_dir):
+        after = {r[0]: r[1] or 0 for r in jobs.move_books_batch_stock(spark, folder)
+                 .groupBy("store_id").agg(F.sum("quantity")).collect()}
+        rows = jobs.store_move_balance(spark, folder).collect()
+        assert sum(r.received for r in rows) > 0
+        assert all(r.starting_copies + r.net_change == after.get(r.store_id, 0) for r in rows)
+
+
 def _replayed(data_dir):
     stock = [tuple(r.values()) for r in pq.read_table(f"{data_dir}/stores_inventory.parquet")
              .select(["store_id", "isbn", "quantity"]).to_pylist()]
@@ -99,11 +116,12 @@ def _replayed(data_dir):
     return replay(stock, stores, reqs)
 
 
-def test_batch_equals_sequential_replay(spark, data_dir):
-    status, stock, _ = _replayed(data_dir)
-    got = {r["seq"]: r["status"] for r in jobs.move_books_batch(spark, data_dir).collect()}
-    assert got == status
-    assert _as_dict(jobs.move_books_batch_stock(spark, data_dir)) == stock
+def test_batch_equals_sequential_replay(spark, data_dir, odd_dir):
+    for folder in (data_dir, odd_dir):
+        status, stock, _ = _replayed(folder)
+        got = {r["seq"]: r["status"] for r in jobs.move_books_batch(spark, folder).collect()}
+        assert got == status
+        assert _as_dict(jobs.move_books_batch_stock(spark, folder)) == stock
 
 
 def test_batch_does_not_depend_on_partitioning(spark, small_dir, tmp_path):
