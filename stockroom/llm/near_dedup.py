@@ -4,7 +4,8 @@ A text is a set of five-word shingles weighted by how often they occur.  Hashed
 into every shingle's region; the first dart in each of the signature's coordinates is kept, and
 two texts agree in a coordinate with a probability equal to their weighted Jaccard similarity.
 A text throws only as many darts as it needs to fill its coordinates.  Texts that agree in a
-whole band of coordinates become candidates, and candidates are compared exactly.
+whole band of coordinates share a bucket.  Two texts of a bucket are compared exactly, unless other
+links connect them already or their signatures differ too much.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockroom.llm.arrays import strings
+from stockroom.llm.arrays import lists, strings
 from stockroom.llm.text import stored
 
 SHINGLE_WORDS = 5
@@ -25,6 +26,9 @@ SIMILARITY = 0.8
 #: Two texts of similarity 0.8 share at least one of 28 bands of 6 coordinates with probability
 #: 0.9998; at 0.5 they do with 0.36.
 BANDS, BAND_SIZE = 28, 6
+#: Texts of similarity 0.8 agree in 134 of the 168 coordinates on average, and in fewer than this
+#: many with a probability below 1e-10.
+LEAST_AGREEMENT = 96
 _STEP = 0x9E3779B97F4A7C15
 
 
@@ -89,32 +93,54 @@ def signature(elements: np.ndarray, coordinates: int = BANDS * BAND_SIZE) -> np.
 
 
 def sketch(text: str | Column) -> Column:
-    """``words_key``, a digest of the text's words, and ``bands``, hashes of its signature's bands.
+    """``words_key``, a digest of the text's words, and ``signature``, a byte of each coordinate.
 
-    A text without words has no bands.
+    A text without words has no signature.
     """
 
-    @F.arrow_udf("words_key binary, bands array<long>")
+    @F.arrow_udf("words_key binary, signature binary")
     def sketched(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            keys, bands = [], []
+            keys, signatures = [], []
             for value in strings(batch):
                 words = (value or "").encode().split()
                 keys.append(hashlib.blake2b(b" ".join(words), digest_size=16).digest())
-                if words:
-                    parts = signature(shingles(words)).reshape(BANDS, BAND_SIZE)
-                    band = np.arange(BANDS, dtype=np.uint64)
-                    for i in range(BAND_SIZE):
-                        band = _mixed(band + parts[:, i])
-                    bands.append(band.view(np.int64))
-                else:
-                    bands.append(None)
-            yield pa.StructArray.from_arrays([pa.array(keys, pa.binary()), pa.array(bands, pa.list_(pa.int64()))],
-                                             ["words_key", "bands"])
+                signatures.append(signature(shingles(words)).astype(np.uint8).tobytes() if words else None)
+            yield pa.StructArray.from_arrays([pa.array(keys, pa.binary()), pa.array(signatures, pa.binary())],
+                                             ["words_key", "signature"])
 
     return sketched(text)
 
 
+def _coordinates(signatures: pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(signatures.to_pylist()), np.uint8).reshape(-1, BANDS * BAND_SIZE)
+
+
+def bands(signatures: str | Column, level: int = 0) -> Column:
+    """Hashes of a signature's bands; each ``level`` puts other coordinates together."""
+    order = np.random.default_rng(level).permutation(BANDS * BAND_SIZE)
+
+    @F.arrow_udf("array<long>")
+    def hashed(column: pa.Array) -> pa.Array:
+        parts = _coordinates(column)[:, order].reshape(-1, BANDS, BAND_SIZE).astype(np.uint64)
+        band = np.arange(BANDS, dtype=np.uint64) + np.zeros((len(parts), 1), np.uint64)
+        for i in range(BAND_SIZE):
+            band = _mixed(band + (parts[:, :, i] + np.uint64(1)) * np.uint64(_STEP))
+        return lists(list(band.view(np.int64)), pa.int64())
+
+    return hashed(signatures)
+
+
+def agreement(a: str | Column, b: str | Column) -> Column:
+    """In how many coordinates two signatures agree."""
+
+    @F.arrow_udf("int")
+    def agreeing(left: pa.Array, right: pa.Array) -> pa.Array:
+        return pa.array((_coordinates(left) == _coordinates(right)).sum(1), pa.int32())
+
+    return agreeing(a, b)
+
+
 def similarity(a: str | Column, b: str | Column) -> Column:
     """The weighted Jaccard similarity of two texts' shingles."""
 
@@ -132,20 +158,24 @@ def similarity(a: str | Column, b: str | Column) -> Column:
     return compared(a, b)
 
 
-def _links(texts: DataFrame, docs: DataFrame) -> DataFrame:
-    """Pairs ``a``, ``b`` of similar texts that connect every class of them.
+def _similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """Those of the pairs ``a``, ``b`` whose texts are similar."""
+    side = lambda x, column: texts.select(F.col("a").alias(x), F.col(column).alias(f"{column}_{x}"))
+    alike = stored(pairs.join(side("a", "signature"), "a").join(side("b", "signature"), "b")
+                   .where(agreement("signature_a", "signature_b") >= LEAST_AGREEMENT).select("a", "b"), "near-pairs")
+    compared = alike.join(side("a", "text"), "a").join(side("b", "text"), "b")
+    return stored(compared.select("a", "b", similarity("text_a", "text_b").alias("s"))
+                  .where(F.col("s") >= SIMILARITY).select("a", "b"), "near-links")
+
+
+def _central_links(members: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links that connect most of each bucket with few comparisons.
 
-    Comparing all members of a bucket with one another would grow with the square of its size.
-    Instead all are compared with its most central text, the one that shares most buckets with
+    All are compared with the bucket's most central text, the one that shares most buckets with
     most texts; those that aren't similar to it are compared with the most central of
     themselves, and so on until a round finds no more links.
     """
-    placed = texts.select(F.col("doc_id").alias("a"), F.explode("bands").alias("bucket"))
-    shared = stored(placed.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1"), "near-buckets")
-    members = stored(placed.join(shared, "bucket"), "near-members")
     weights = stored(members.groupBy("a").agg(F.sum("n").alias("weight")), "near-weights")
-    bodies = stored(docs.select("doc_id", "text").join(weights.select(F.col("a").alias("doc_id")), "doc_id", "semi"),
-                    "near-texts")
     waiting = members.select("bucket", "a").join(weights, "a")
     links = None
     while True:
@@ -154,17 +184,46 @@ def _links(texts: DataFrame, docs: DataFrame) -> DataFrame:
             F.max(F.struct("weight", (-F.col("a")).alias("minus_a"))).alias("top"), F.count("*").alias("n"))
         centres = stored(centres.where("n > 1").select("bucket", (-F.col("top.minus_a")).alias("b")), "near-centres")
         tries = waiting.join(centres, "bucket").where("a != b")
-        pairs = stored(tries.select("a", "b").distinct(), "near-pairs")
-        compared = (pairs.join(bodies.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
-                    .join(bodies.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b"))
-        found = stored(compared.select("a", "b", similarity("text_a", "text_b").alias("s"))
-                       .where(F.col("s") >= SIMILARITY).select("a", "b"), "near-links")
+        found = _similar(tries.select("a", "b").distinct(), texts)
         links = found if links is None else links.unionByName(found)
         if found.isEmpty():
             return links
         waiting = tries.join(found, ["a", "b"], "anti").select("bucket", "a", "weight")
 
 
+def _links(texts: DataFrame, docs: DataFrame) -> DataFrame:
+    """Pairs ``a``, ``b`` of similar texts that connect every class of them.
+
+    Links to central texts come first.  Then texts of a bucket that they leave in different
+    classes are compared with one another, whichever text was the centre.
+    """
+    placed = texts.select(F.col("doc_id").alias("a"), F.explode(bands("signature")).alias("bucket"))
+    shared = stored(placed.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1"), "near-buckets")
+    members = stored(placed.join(shared, "bucket"), "near-members")
+    bodies = stored(docs.join(texts.select("doc_id", "signature"), "doc_id")
+                    .join(members.select(F.col("a").alias("doc_id")), "doc_id", "semi")
+                    .select(F.col("doc_id").alias("a"), "signature", "text"), "near-texts")
+    links = _central_links(members, bodies)
+    return links.unionByName(_similar(_unconnected(_divided(members, links)), bodies))
+
+
+def _divided(members: DataFrame, links: DataFrame) -> DataFrame:
+    """The members of buckets that hold several classes: ``bucket``, ``a``, ``class_id`` and the
+    bucket's ``largest`` class."""
+    named = stored(members.select("bucket", "a").join(classes(links), "a", "left")
+                   .select("bucket", "a", F.coalesce("class_id", "a").alias("class_id")), "near-named-members")
+    sizes = named.groupBy("bucket", "class_id").agg(F.count("*").alias("m")).groupBy("bucket").agg(
+        F.max_by("class_id", F.struct("m", "class_id")).alias("largest"), F.count("*").alias("k"))
+    return stored(named.join(sizes.where("k > 1").drop("k"), "bucket"), "near-divided")
+
+
+def _unconnected(divided: DataFrame) -> DataFrame:
+    """All pairs ``a``, ``b`` that share a bucket but no class."""
+    others = divided.where("class_id != largest").select("bucket", F.col("a").alias("x"), F.col("class_id").alias("class_x"))
+    pairs = divided.join(others, "bucket").where("class_id != class_x")
+    return pairs.select(F.least("a", "x").alias("a"), F.greatest("a", "x").alias("b")).distinct()
+
+
 def classes(links: DataFrame) -> DataFrame:
     """The smallest id that each linked id is connected to: ``a`` and ``class_id``.
 
@@ -197,8 +256,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     """
     docs = docs.select("doc_id", "text")
     sketched = stored(docs.select("doc_id", sketch("text").alias("s")).select("doc_id", "s.*"), "near-sketches")
-    worded = sketched.where(F.col("bands").isNotNull() & F.col("doc_id").isNotNull())
-    texts = stored(worded.groupBy("words_key").agg(F.min_by("bands", "doc_id").alias("bands"), F.min("doc_id").alias("doc_id")),
+    worded = sketched.where(F.col("signature").isNotNull() & F.col("doc_id").isNotNull())
+    texts = stored(worded.groupBy("words_key").agg(F.min_by("signature", "doc_id").alias("signature"), F.min("doc_id").alias("doc_id")),
                    "near-distinct")
     of_text = texts.select("words_key", F.col("doc_id").alias("a"))
     named = of_text.join(classes(_links(texts, docs)), "a", "left").select(
@@ -206,7 +265,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     classed = stored(worded.select("doc_id", "words_key").join(stored(named, "near-named"), "words_key")
                      .select("doc_id", "class_id"), "near-classed")
     sizes = stored(classed.groupBy("class_id").agg(F.count("*").alias("class_size")), "near-sizes")
-    alone = (sketched.where(F.col("bands").isNull() | F.col("doc_id").isNull())
+    alone = (sketched.where(F.col("signature").isNull() | F.col("doc_id").isNull())
              .select("doc_id", F.col("doc_id").alias("class_id"), F.lit(1).cast("long").alias("class_size")))
     return (classed.join(sizes, "class_id").select("doc_id", "class_id", "class_size").unionByName(alone)
             .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("class_id"))))

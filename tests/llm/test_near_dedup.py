@@ -46,5 +46,22 @@ def test_classes_connect_similar_texts(spark):
     assert all(r.class_size == sizes[r.class_id] and r.kept == (i == want[i]) for i, r in got.items())
 
 
+def test_links_that_avoid_the_centre(spark):
+    """Each outer text, made up like the others, resembles one text only, and that one resembles
+    the centre of most buckets that the two share."""
+    r = random.Random(5)
+    word = lambda: "".join(r.choice("abcdefgh") for _ in range(5))
+    changed = lambda words, start, count: [*words[:start], *(word() for _ in range(count)), *words[start + count:]]
+    base = [word() for _ in range(404)]
+    texts = {i: changed(base, 5 + 9 * i, 1) for i in range(10)}
+    for i in range(40):
+        texts[100 + i] = changed(base, 200 + 4 * i, 2)
+        texts[200 + i] = changed(texts[100 + i], 4 + 3 * i, 39)
+        assert similarity(texts[100 + i], texts[200 + i]) >= 0.8 > similarity(texts[0], texts[200 + i])
+    rows = [(i, " ".join(t)) for i, t in texts.items()]
+    got = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {x.class_id for x in got} == {0}
+
+
 def test_no_documents(spark):
     assert near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
