@@ -5,7 +5,8 @@ own bytes choose: the smallest hash among the short pieces of a 50-byte string i
 wherever the string stands, so all its occurrences meet under that key.  Only keys that two
 documents share take part, and equal surroundings are merged first, however many copies there
 are.  In each shard a suffix array with common-prefix lengths gives every repeat with all its
-occurrences.
+occurrences.  A key with more surroundings than a shard should hold, as a common phrase has, is
+split further: there each 50-byte string is looked up by itself.
 """
 
 from __future__ import annotations
@@ -145,6 +146,17 @@ def _earlier_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
          pa.array(first[starts], pa.int64())], ["key", "digest", "from", "length", "first_id"])
 
 
+def _earlier_strings(parts: DataFrame) -> DataFrame:
+    """What ``_earlier_passages`` finds, string by string, so that no task needs all parts of a key."""
+    places = parts.select("key", "digest", "first_id", "part",
+                          F.explode(F.sequence(F.lit(0), F.octet_length("part") - LENGTH)).alias("from"))
+    string = F.unhex(F.md5(F.substring("part", F.col("from") + 1, F.lit(LENGTH))))
+    held = stored(places.select("key", "digest", "from", "first_id", string.alias("string")), "repeat-strings")
+    first = held.groupBy("string").agg(F.min("first_id").alias("earliest"), F.max("first_id").alias("latest"))
+    return (held.join(first.where("earliest < latest"), "string").where("earliest < first_id")
+            .select("key", "digest", "from", F.lit(LENGTH).alias("length"), F.col("earliest").alias("first_id")))
+
+
 def repeated_ranges(docs: DataFrame) -> DataFrame:
     """Byte ranges that a document with a smaller id holds too: ``doc_id``, ``start``, ``length``."""
     keys = docs.select("doc_id", F.explode(_distinct_keys()("text")).alias("key"))
@@ -158,10 +170,11 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
     whole = merged.select("key", "digest", F.lit(0).alias("from"), F.octet_length("part").alias("length"), "first_id")
     # Where all surroundings of a key are equal, there is nothing to find inside them.
     several = stored(merged.groupBy("key").count().where("count > 1"), "repeat-several")
-    shards = 1 + (several.agg(F.sum("count")).first()[0] or 0) // SHARD_ROWS
-    inner = (merged.join(several, "key", "semi").withColumn("shard", F.pmod(F.xxhash64("key"), F.lit(shards))).groupBy("shard")
+    few, many = several.where(F.col("count") <= SHARD_ROWS), several.where(F.col("count") > SHARD_ROWS)
+    shards = 1 + (few.agg(F.sum("count")).first()[0] or 0) // SHARD_ROWS
+    inner = (merged.join(few, "key", "semi").withColumn("shard", F.pmod(F.xxhash64("key"), F.lit(shards))).groupBy("shard")
              .applyInArrow(_earlier_passages, "key long, digest binary, from int, length int, first_id long"))
-    found = stored(whole.unionByName(inner), "repeat-found")
+    found = stored(whole.unionByName(inner).unionByName(_earlier_strings(merged.join(many, "key", "semi"))), "repeat-found")
     return (parts.select("doc_id", "key", "digest", "start").join(found, ["key", "digest"])
             .where("first_id < doc_id").select("doc_id", (F.col("start") + F.col("from")).alias("start"), "length"))
 

@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import os
 import random
+from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
 
+from stockroom.llm import repeat_dedup
 from stockroom.llm.repeat_dedup import suffix_array, without_repeats
 
 
@@ -47,6 +50,26 @@ def test_removes_what_earlier_documents_hold(spark):
     assert {i: (got[i], want[i]) for i in want if got[i] != want[i]} == {}
 
 
+def test_common_phrase_in_many_surroundings(spark, monkeypatch):
+    """Made-up texts around one phrase; no task may get all of them."""
+    whole = repeat_dedup._earlier_passages
+
+    def bounded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = list(batches)
+        assert sum(b.num_rows for b in held) <= 150
+        yield from whole(iter(held))
+
+    monkeypatch.setattr(repeat_dedup, "_earlier_passages", bounded)
+    monkeypatch.setattr(repeat_dedup, "SHARD_ROWS", 40)
+    r = random.Random(9)
+    letters = lambda n: "".join(r.choice("abcdefgh ") for _ in range(n))
+    phrase, ends = letters(42), [letters(12) for _ in range(30)]
+    rows = [(i, letters(60) + phrase + r.choice(ends) + letters(60)) for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {x.doc_id: (x.n_bytes, len(x.removed), bytes(x.kept)) for x in without_repeats(docs).collect()}
+    assert got == expected(rows)
+
+
 def test_no_documents(spark):
     assert without_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
