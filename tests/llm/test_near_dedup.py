@@ -63,5 +63,18 @@ def test_links_that_avoid_the_centre(spark):
     assert {x.class_id for x in got} == {0}
 
 
+def test_two_similar_texts_among_many_of_one_template(spark):
+    """Made-up texts that share a template, none similar to another but the last two."""
+    r = random.Random(7)
+    word = lambda: "".join(r.choice("abcdefgh") for _ in range(5))
+    template = [word() for _ in range(300)]
+    texts = [template + [word() for _ in range(55)] for _ in range(120)]
+    texts.append(texts[-1][:-30] + [word() for _ in range(30)])
+    assert similarity(texts[0], texts[1]) < 0.8 <= similarity(texts[-1], texts[-2])
+    rows = [(i, " ".join(t)) for i, t in enumerate(texts)]
+    got = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {x.doc_id: x.class_id for x in got} == {i: min(i, 119) for i in range(121)}
+
+
 def test_no_documents(spark):
     assert near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
