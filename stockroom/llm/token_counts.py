@@ -57,7 +57,7 @@ def token_counter(model_file: str):
                 # The model writes a space as U+2581 and puts one before the text.
                 found = PRE_TOKEN.findall(" " + text.replace("▁", " ")) if text else []
                 frequencies = Counter(found)
-                if new := list(frequencies.keys() - pieces.keys()):
+                if new := [x for x in frequencies if x not in pieces]:
                     if len(pieces) > REMEMBERED:
                         pieces, new = {}, list(frequencies)
                     pieces.update(zip(new, count_pieces(model, new)))
