@@ -11,8 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockroom.llm import (bpe, exact_dedup, language_id, line_dedup, mixing, near_dedup,
-                           perplexity, quality_rules, repeat_dedup, token_counts)
+from stockroom.llm import (alignment, bpe, clustering, decontamination, exact_dedup, language_id, line_dedup,
+                           mixing, near_dedup, perplexity, quality_rules, repeat_dedup, token_counts)
 from stockroom.sources.tables import table_path
 
 
@@ -88,3 +88,27 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_totals(spark: SparkSession, data_dir: str, model: str | None = None) -> DataFrame:
     """Bytes and tokens of every document, and whether it exceeds a context of 4,096 tokens."""
     return token_counts.document_token_counts(read(spark, data_dir), model or tokenizer_file("piece_bpe_32k.model"))
+
+
+def contaminated(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of every document that stand in passages of benchmark items, and a digest of the items."""
+    found = decontamination.benchmark_passages(read(spark, data_dir), read(spark, data_dir, "benchmark"))
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"),
+                        (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cluster of every embedding vector of 64 components, with a digest of its centroid."""
+    found = clustering.centroid_clusters(read(spark, data_dir, "embeddings"))
+    return found.withColumn("centroid_sha256", F.sha2(F.array_join("centroid", ",").cast("binary"), 256)).drop("centroid")
+
+
+def tokenizers_aligned(spark: SparkSession, data_dir: str, first: str | None = None,
+                       second: str | None = None) -> DataFrame:
+    """How the tokens of two tokenizers fit together in every document, with a digest of their groups."""
+    aligned = alignment.aligned_tokens(read(spark, data_dir), first or tokenizer_file("byte_bpe_50k.json"),
+                                       second or tokenizer_file("piece_bpe_32k.model"))
+    digest = F.when(F.col("n_groups") > 0, F.sha2(F.col("groups").cast("binary"), 256)).otherwise("")
+    counted = alignment.with_link_counts(aligned.withColumn("groups_sha256", digest).drop("groups"))
+    return counted.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
