@@ -16,7 +16,7 @@ import copy
 import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import islice
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +31,7 @@ from stockroom.llm.text import stored
 #: Texts of more characters are cut into pieces of about so many; so many pieces are joined at once.
 PIECE_CHARS, JOINED = 1 << 16, 8
 #: Encodings of so many distinct stretches are remembered in a task before it starts afresh.
-REMEMBERED = 150_000
+REMEMBERED = 300_000
 #: Counts of so many pairs of tokens are sent to all tasks; more are joined by a shuffle.
 BROADCAST_PAIRS = 2_000_000
 _OTHER_SPACE = _SPACE.replace(" ", "", 1).replace("\t-\r", "\t\x0b-\r")
@@ -61,6 +61,11 @@ class Tokens:
         return Tokens(self.a[a], self.a_ends[a], self.b[b], self.b_ends[b])
 
 
+def in_sorted(values: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """Which of the values the sorted ``others`` hold."""
+    return np.r_[others, -1][np.searchsorted(others, values)] == values
+
+
 class Aligner:
     """Aligns texts, remembering the stretches it has met."""
 
@@ -85,13 +90,16 @@ class Aligner:
 
     def learn(self, stretches: list[str]) -> None:
         """Encode new stretches with both tokenizers."""
+        first = Encoder(self.first)
+        first.learn(stretches)
         # A leading newline, which takes two pieces, keeps off the space that the model puts before every text.
-        second = [ids[2:] for ids in self.second.encode(["\n" + s for s in stretches], num_threads=1)]
-        broken = [b"".join(map(self.second_bytes.__getitem__, ids)) != s.encode() for s, ids in zip(stretches, second)]
-        for side, found in enumerate((Encoder(self.first).encode(stretches), second)):
-            self.ids[side] = np.concatenate([self.ids[side], *found]).astype(np.int64)
-            self.counts[side] = np.r_[self.counts[side], list(map(len, found))].astype(np.int64)
-        self.broken = np.r_[self.broken, broken].astype(bool)
+        found = [ids[2:] for ids in self.second.encode(["\n" + s for s in stretches], num_threads=1)]
+        second = np.fromiter(chain.from_iterable(found), np.int64), np.array(list(map(len, found)))
+        for side, (ids, counts) in enumerate(((first.ids, first.counts), second)):
+            self.ids[side] = np.concatenate([self.ids[side], ids])
+            self.counts[side] = np.concatenate([self.counts[side], counts])
+        spelled = (b"".join(map(self.second_bytes.__getitem__, ids)) for ids in found)
+        self.broken = np.r_[self.broken, [s.encode() != own for s, own in zip(stretches, spelled)]].astype(bool)
 
     def tokens(self, texts: list[str]) -> tuple[Tokens, np.ndarray]:
         """The tokens of the texts, one text after another, and the byte where each text ends.
@@ -115,17 +123,18 @@ class Aligner:
     def close(self, t: Tokens, text_ends: np.ndarray) -> list[dict]:
         """Per text its numbers of tokens and groups, the groups as text, and its distinct linked
         pairs with the number of their links; all tokens must lie in closed groups."""
-        shared = np.intersect1d(t.a_ends, t.b_ends, assume_unique=True)
+        a_shared, b_shared = in_sorted(t.a_ends, t.b_ends), in_sorted(t.b_ends, t.a_ends)
+        shared = t.a_ends[a_shared]
         # Between two neighbouring ends lies exactly one pair of overlapping tokens.
-        ends = np.union1d(t.a_ends, t.b_ends)
+        ends = np.sort(np.r_[t.a_ends, t.b_ends[~b_shared]], kind="stable")
         pairs = (t.a[np.searchsorted(t.a_ends, ends)] << ID_BITS) + t.b[np.searchsorted(t.b_ends, ends)]
         most = 1 << 2 * ID_BITS
         linked, times = np.unique(np.searchsorted(text_ends, ends) * most + pairs, return_counts=True)
         per_text = [np.searchsorted(x, text_ends, "right") for x in (t.a_ends, t.b_ends, shared)]
         per_text.append(np.searchsorted(linked, np.arange(1, len(text_ends) + 1) * most))
         linked %= most
-        written = np.r_[t.a + self.first.size * np.isin(t.a_ends, shared, assume_unique=True),
-                        t.b + 2 * self.first.size + self.second_size * np.isin(t.b_ends, shared, assume_unique=True)]
+        written = np.r_[t.a + self.first.size * a_shared,
+                        t.b + 2 * self.first.size + self.second_size * b_shared]
         group = np.r_[2 * np.searchsorted(shared, t.a_ends), 2 * np.searchsorted(shared, t.b_ends) + 1]
         words = list(map(self.written.__getitem__, written[np.argsort(group, kind="stable")].tolist()))
         closed, before = [], (0, 0, 0, 0)
@@ -146,7 +155,7 @@ class Aligner:
 
     def fragment(self, t: Tokens) -> dict:
         """The fragment of the byte range in which the tokens end."""
-        shared = np.intersect1d(t.a_ends, t.b_ends, assume_unique=True)
+        shared = t.a_ends[in_sorted(t.a_ends, t.b_ends)]
         first, last = (shared[0], shared[-1]) if len(shared) else (-1, -1)
         prefix, inner, suffix = t.between(-1, first), t.between(first, last), t.between(last, np.iinfo(np.int64).max)
         return {"bounded": bool(len(shared)), "prefix_a": prefix.a, "prefix_b": prefix.b, "suffix_a": suffix.a,
