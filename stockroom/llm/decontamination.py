@@ -22,14 +22,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stockroom.llm.arrays import ranges, slices, strings
-from stockroom.llm.text import stored, text_or_empty
+from stockroom.llm.text import stored
 
 #: Words of a test string.  An item of fewer words is one test string.
 WINDOW = 10
 #: Bytes of benchmark words that one search holds, and words of an item that stay together.
 BLOCK_BYTES, SEGMENT_WORDS = 4 << 20, 1_000
 #: Letters and digits of ASCII and all other characters form words; capital A to Z are lower-cased.
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 _AS_WORDS = bytes(b if b >= 128 or chr(b).isalnum() else 32 for b in bytes(range(256)).lower())
 #: Entries of the shift table, and positions that one search cursor covers.
 SHIFTS, LANE = 1 << 20, 512
@@ -148,6 +147,11 @@ class Search:
         return found
 
 
+@F.arrow_udf(T.LongType())
+def _n_words(texts: pa.Array) -> pa.Array:
+    return pa.array([sum(map(len, words_of(t or ""))) for t in strings(texts)], pa.int64())
+
+
 @F.arrow_udf(T.ArrayType(T.BinaryType()))
 def _segments(texts: pa.Array) -> pa.Array:
     """An item's words in overlapping segments that together hold all of its windows."""
@@ -196,8 +200,7 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     merged = reduce(DataFrame.unionAll, found).groupBy("digest").agg(
         F.size(F.array_distinct(F.flatten(covered))).cast("long").alias("n_hit"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"))
-    words = F.regexp_count(text_or_empty(F.col("text")), F.lit(WORD)).cast("long")
-    return (docs.select("doc_id", words.alias("n_words"), F.sha2("text", 256).alias("digest"))
+    return (docs.select("doc_id", _n_words("text").alias("n_words"), F.sha2("text", 256).alias("digest"))
             .join(merged, "digest", "left")
             .select("doc_id", "n_words", F.coalesce("n_hit", F.lit(0).cast("long")).alias("n_hit"),
                     F.coalesce("items", F.array().cast("array<string>")).alias("items")))
