@@ -14,8 +14,8 @@ from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stockroom.operators import quality, transfers
-from stockroom.plans import catalogue, report_views, reports
+from stockroom.operators import conversion, isbn_repair, quality, transfers
+from stockroom.plans import catalogue, recommendations, report_views, reports
 from stockroom.sources.tables import Tables, new_run_dir, register_view, write_parquet
 
 
@@ -215,6 +215,11 @@ def rebalance_opportunities(spark: SparkSession, data_dir: str, threshold: int =
     return catalogue.rebalance_opportunities(Tables(spark, data_dir), threshold)
 
 
+def co_reviewed_books(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """Per book: the n other books that share the most reviewers with it."""
+    return recommendations.co_reviewed_books(Tables(spark, data_dir), n)
+
+
 # ---------------------------------------------------------------------------
 # Data quality
 # ---------------------------------------------------------------------------
@@ -265,6 +270,16 @@ def load_bookshop_tables(spark: SparkSession, data_dir: str,
     return quality.load_bookshop_tables(spark, data_dir, output_dir)
 
 
+def load_books_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """A supplier's book list in the types of the books table, with the columns that don't convert."""
+    return conversion.load_books_export(spark, data_dir, new_run_dir(spark, "books_export", output_dir))
+
+
+def match_broken_isbns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The book meant by each ISBN that equals no catalogue key as written."""
+    return isbn_repair.match_broken_isbns(Tables(spark, data_dir))
+
+
 def checked_insert_stock(spark: SparkSession, data_dir: str, batch: DataFrame, table_dir: str,
                          output_dir: str | None = None) -> DataFrame:
     """Append ``batch`` to the stock table stored at ``table_dir`` only if every row passes.

@@ -162,10 +162,31 @@ MOVE_REQUESTS = TableSpec(
     required=("seq", "requested_at", "from_store_id", "isbn"),
 )
 
+# A supplier's list of new books, as another system exported it: the columns of books behind a line
+# number, with dates and decimals as text and whole numbers as floats.
+BOOKS_EXPORT = TableSpec(
+    "books_export",
+    _schema(("line", _L), ("isbn13", _S), ("title", _S), ("language", _S), ("price", _S),
+            ("release_date", _S), ("pages", _D), ("edition", _D), ("format", _S),
+            ("dimensions", _S), ("weight", _S)),
+    key=("line",),
+    required=("line",),
+)
+
+# One row per line of a supplier's delivery note, as the receiving store registered it.
+DELIVERIES = TableSpec(
+    "deliveries",
+    _schema(("line", _L), ("note", _S), ("delivered_at", _TS), ("store_id", _L), ("isbn", _S), ("quantity", _I)),
+    key=("note", "store_id", "isbn"),
+    required=("line", "note", "store_id", "isbn"),
+    references=(Reference("store_id", "stores", "id"), Reference("isbn", "books", "isbn13")),
+)
+
 SPECS: dict[str, TableSpec] = {
     s.name: s
     for s in (AUTHORS, BOOKS, STORES, PUBLISHERS, CUSTOMERS, REVIEWS, GENRES, STORES_INVENTORY,
-              BOOK_AUTHORS, BOOK_GENRES, BOOK_PUBLISHERS, BOOK_REVIEWS, MOVE_REQUESTS)
+              BOOK_AUTHORS, BOOK_GENRES, BOOK_PUBLISHERS, BOOK_REVIEWS, MOVE_REQUESTS, BOOKS_EXPORT,
+              DELIVERIES)
 }
 
 # The eleven tables with a declared primary key, in the order reports list them.

@@ -13,7 +13,7 @@ from pyspark.sql import SparkSession
 
 TABLES = ("authors", "books", "stores", "publishers", "customers", "reviews", "stores_inventory",
           "book_authors", "book_genres", "book_publishers", "book_reviews", "nation",
-          "move_requests")
+          "move_requests", "books_export", "deliveries")
 
 
 @pytest.fixture(scope="session")
