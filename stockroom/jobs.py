@@ -14,9 +14,10 @@ from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stockroom.operators import conversion, isbn_repair, quality, transfers
+from stockroom.operators import conversion, isbn_repair, monthly_stock, nightly, quality, transfers
 from stockroom.plans import catalogue, recommendations, report_views, reports
-from stockroom.sources.tables import Tables, new_run_dir, register_view, write_parquet
+from stockroom.sources.tables import (Tables, input_fingerprint, new_run_dir, register_view, table_path, work_dir,
+                                      write_parquet)
 
 
 def write_report(spark: SparkSession, df: DataFrame, name: str,
@@ -429,6 +430,19 @@ def move_books_incremental(spark: SparkSession, data_dir: str,
     return first.outcomes(spark).unionByName(second.outcomes(spark))
 
 
+def monthly_store_stock(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Per month and store: stock lines, copies and stock value once that month's moves are done."""
+    read = [table_path(data_dir, t) for t in ("move_requests", "stores_inventory", "stores", "books")]
+    digest = input_fingerprint(spark, read, transfers.RULES_VERSION)
+    target = f"{work_dir(spark, output_dir)}/stockroom/monthly_stock/{digest}"
+    return monthly_stock.monthly_store_stock(spark, Tables(spark, data_dir), data_dir, target)
+
+
+def nightly_bookshop_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Clean the raw tables, apply the moves and publish all reports; returns the typed store report."""
+    return nightly.nightly_run(spark, data_dir, output_dir).read("store_inventory_values")
+
+
 def seed_random_stock(spark: SparkSession, data_dir: str, seed: int | None = None,
                       output_dir: str | None = None) -> DataFrame:
     """Every stock row with a random quantity 0..999, written once and read back.

@@ -297,8 +297,13 @@ def data_quality_scorecard(tables: Tables) -> DataFrame:
 # Validated load
 # ---------------------------------------------------------------------------
 
-def _load_root(spark: SparkSession, data_dir: str, output_dir: str | None) -> str:
-    digest = input_fingerprint(spark, [table_path(data_dir, t) for t in S.LOAD_ORDER])
+#: Part of the name of every finished load.  Raise it with each change to the rules, so that tables
+#: cleaned by the old rules aren't taken for new ones.
+RULES_VERSION = 2
+
+
+def load_root(spark: SparkSession, data_dir: str, output_dir: str | None) -> str:
+    digest = input_fingerprint(spark, [table_path(data_dir, t) for t in S.LOAD_ORDER], RULES_VERSION)
     return f"{work_dir(spark, output_dir)}/stockroom/load/{digest}"
 
 
@@ -333,7 +338,7 @@ def load_bookshop_tables(spark: SparkSession, data_dir: str, output_dir: str | N
     from concurrent.futures import ThreadPoolExecutor
 
     raw = tables if tables is not None else Tables_(spark, data_dir)
-    root = _load_root(spark, data_dir, output_dir)
+    root = load_root(spark, data_dir, output_dir)
     clean: dict[str, DataFrame] = {}
     rules = F.array_compact(F.array(*[F.when(F.col(f"_fail_{r}"), F.lit(r)) for r in RULES]))
 
@@ -362,7 +367,7 @@ def load_bookshop_tables(spark: SparkSession, data_dir: str, output_dir: str | N
 
 def load_clean_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None):
     """The clean tables of a completed validated load, as a table mapping."""
-    root = _load_root(spark, data_dir, output_dir)
+    root = load_root(spark, data_dir, output_dir)
     return Tables_(spark, data_dir,
                    {t: _clean_part(spark, f"{root}/{t}", t) for t in S.LOAD_ORDER})
 

@@ -53,6 +53,10 @@ UNKNOWN_DESTINATION = "unknown_destination"
 NULL_DESTINATION = "null_destination_quantity"
 MOVED = "moved"
 
+#: Part of the name of every finished result.  Raise it with each change to the rules of a move, so
+#: that results made by the old rules aren't taken for new ones.
+RULES_VERSION = 2
+
 STATUSES = (INVALID, AMBIGUOUS, INSUFFICIENT, UNKNOWN_DESTINATION, NULL_DESTINATION, MOVED)
 
 _MISSING = object()
@@ -362,7 +366,7 @@ def _moves_target(spark: SparkSession, data_dir: str, label: str, output_dir: st
                   *params) -> str:
     digest = input_fingerprint(
         spark, [table_path(data_dir, t) for t in ("stores_inventory", "move_requests", "stores")],
-        label, *params)
+        label, RULES_VERSION, *params)
     return f"{work_dir(spark, output_dir)}/stockroom/moves/{label}-{digest}"
 
 
@@ -374,6 +378,12 @@ def batch_run(spark: SparkSession, tables: Mapping[str, DataFrame], data_dir: st
                      tables["stores"], target)
 
 
+def stock_after(spark: SparkSession, path: str) -> DataFrame:
+    """All stock rows that a run left, to start the next one from: ambiguous keys stay ambiguous."""
+    run = MoveRun(path)
+    return run.stock(spark).unionByName(run.quarantine(spark))
+
+
 def incremental_runs(spark: SparkSession, tables: Mapping[str, DataFrame], data_dir: str,
                      split_at: str = "2026-07-01 00:00:00",
                      output_dir: str | None = None) -> tuple[MoveRun, MoveRun]:
@@ -388,8 +398,7 @@ def incremental_runs(spark: SparkSession, tables: Mapping[str, DataFrame], data_
     first = run_moves(spark, tables["stores_inventory"], req.where(F.col("requested_at") < cut),
                       tables["stores"],
                       _moves_target(spark, data_dir, "part1", output_dir, split_at))
-    start = first.stock(spark).unionByName(first.quarantine(spark))
-    second = run_moves(spark, start, req.where(~(F.col("requested_at") < cut)), tables["stores"],
+    second = run_moves(spark, stock_after(spark, first.path), req.where(~(F.col("requested_at") < cut)), tables["stores"],
                        _moves_target(spark, data_dir, "part2", output_dir, split_at))
     return first, second
 

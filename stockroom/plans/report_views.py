@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stockroom.functions.format import PRICE_DECIMAL, SWEDISH_MONTHS
 from stockroom.plans import reports
+from stockroom.sources.schema import spec
 from stockroom.sources.tables import table_path
 
 #: The relation that a table's name stands for in a view's text.
@@ -52,16 +53,23 @@ def titles_per_author(t: Relation, as_of: str = reports.DEFAULT_AS_OF) -> str:
         FROM credited"""
 
 
-def store_inventory_summary(t: Relation) -> str:
+def store_values(t: Relation) -> str:
+    """The typed core of the store summary."""
     return f"""
         WITH per_store AS (SELECT store_id, count(*) AS stock_lines, sum(quantity) AS copies,
-                                  sum({_price()} * quantity) AS worth
+                                  CAST(sum({_price()} * quantity) AS decimal(38,4)) AS stock_value
                            FROM {t('stores_inventory')} LEFT JOIN {t('books')} ON isbn = isbn13 GROUP BY store_id)
-        SELECT name AS namn, coalesce(stock_lines, 0L) AS titlar, {_units('copies')} AS totalt_i_lager,
-               {_money('worth')} AS lagervarde_sek
+        SELECT id AS store_id, name, coalesce(stock_lines, 0L) AS stock_lines, copies, stock_value
         FROM {t('stores')} LEFT JOIN per_store ON store_id = id"""
 
 
+def store_inventory_summary(t: Relation) -> str:
+    return f"""
+        SELECT name AS namn, stock_lines AS titlar, {_units('copies')} AS totalt_i_lager,
+               {_money('stock_value')} AS lagervarde_sek
+        FROM ({store_values(t)})"""
+
+
 def store_inventory_details(t: Relation) -> str:
     return f"""
         WITH held AS (SELECT DISTINCT store_id, quantity, title, price
@@ -105,16 +113,29 @@ def review_listing(t: Relation) -> str:
         JOIN {t('book_reviews')} ON review_id = written_id JOIN {t('books')} ON isbn13 = isbn"""
 
 
+def declared(spark: SparkSession, data_dir: str, table: str) -> str:
+    """SQL for a stored table's current rows with its declared columns and types.
+
+    A column that the files don't have reads as NULL, as it does with a declared schema.
+    """
+    path = f"parquet.`{table_path(data_dir, table).replace('`', '``')}`"
+    stored = spark.sql(f"SELECT * FROM {path}").columns
+    columns = ", ".join(f"CAST({f.name if f.name in stored else 'NULL'} AS {f.dataType.simpleString()}) AS {f.name}"
+                        for f in spec(table).schema)
+    return f"(SELECT {columns} FROM {path})"
+
+
 def register_live_view(spark: SparkSession, data_dir: str, name: str, text: Callable[..., str],
-                       labels: dict[str, str], **options) -> DataFrame:
+                       labels: dict[str, str], relations: dict[str, str] | None = None, **options) -> DataFrame:
     """Make the temporary view ``name`` over the tables of ``data_dir``, with ``labels`` as its headers.
 
-    Returns the view's rows under the report's own column names, the keys of ``labels`` among them.
+    ``relations`` gives the SQL of tables that are read from elsewhere.  Returns the view's rows under
+    the report's own column names, the keys of ``labels`` among them.
     """
-    def stored_table(table: str) -> str:
-        return f"parquet.`{table_path(data_dir, table).replace('`', '``')}`"
+    def relation(table: str) -> str:
+        return (relations or {}).get(table) or declared(spark, data_dir, table)
 
-    body = text(stored_table, **options)
+    body = text(relation, **options)
     columns = spark.sql(body).columns
     headers = ", ".join(f"`{labels.get(c, c)}`" for c in columns)
     spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW `{name}` ({headers}) AS {body}")

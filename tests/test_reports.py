@@ -131,3 +131,12 @@ def test_a_report_view_shows_stock_appended_later(spark, tmp_path):
     assert [tuple(r)[1:3] for r in spark.table("store_inventory_summary").collect()] == [(1, "04 st")]
     parts["stores_inventory"].write.mode("append").parquet(f"{tmp_path}/stores_inventory.parquet")
     assert [tuple(r)[1:3] for r in spark.table("store_inventory_summary").collect()] == [(2, "08 st")]
+
+
+def test_a_report_view_reads_a_missing_column_as_null(spark, tmp_path):
+    # Made-up rows: stock files without a quantity.
+    parts = _tables(spark, stores=[(1, "Bok", "Gatan 1", None, None)], stores_inventory=[(1, "9780000000001", 4)])
+    for name in ("stores", "books"):
+        parts[name].write.parquet(f"{tmp_path}/{name}.parquet")
+    parts["stores_inventory"].drop("quantity").write.parquet(f"{tmp_path}/stores_inventory.parquet")
+    assert [tuple(r) for r in jobs.store_inventory_summary(spark, str(tmp_path)).collect()] == [("Bok", 1, None, None)]
