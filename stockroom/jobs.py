@@ -14,8 +14,9 @@ from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stockroom.operators import conversion, isbn_repair, monthly_stock, nightly, quality, transfers
+from stockroom.operators import conversion, deliveries, isbn_repair, monthly_stock, nightly, quality, transfers
 from stockroom.plans import catalogue, recommendations, report_views, reports
+from stockroom.sources.published import Published
 from stockroom.sources.tables import (Tables, input_fingerprint, new_run_dir, register_view, table_path, work_dir,
                                       write_parquet)
 
@@ -230,6 +231,11 @@ def check_primary_key(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.check_primary_key(Tables(spark, data_dir))
 
 
+def check_keys_ignoring_case(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keys that differ only in letter case or trailing spaces."""
+    return quality.check_keys_ignoring_case(Tables(spark, data_dir))
+
+
 def check_foreign_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Child rows whose reference names no parent, across all declared references."""
     return quality.check_foreign_key(Tables(spark, data_dir))
@@ -443,6 +449,14 @@ def nightly_bookshop_run(spark: SparkSession, data_dir: str, output_dir: str | N
     return nightly.nightly_run(spark, data_dir, output_dir).read("store_inventory_values")
 
 
+def receive_deliveries(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Take in the suppliers' deliveries and their new books; returns the stock afterwards."""
+    read = [table_path(data_dir, t) for t in ("deliveries", "books_export", "books", "stores", "stores_inventory")]
+    version = input_fingerprint(spark, read, deliveries.RULES_VERSION)
+    published = Published(spark, f"{work_dir(spark, output_dir)}/stockroom/deliveries")
+    return deliveries.receive_deliveries(spark, Tables(spark, data_dir), published, version)
+
+
 def seed_random_stock(spark: SparkSession, data_dir: str, seed: int | None = None,
                       output_dir: str | None = None) -> DataFrame:
     """Every stock row with a random quantity 0..999, written once and read back.

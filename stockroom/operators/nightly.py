@@ -43,7 +43,7 @@ def nightly_run(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     run = transfers.run_moves(spark, clean["stores_inventory"], clean["move_requests"], clean["stores"],
                               published.folder("moves", version))
     after = clean.with_table("stores_inventory", run.stock(spark))
-    with ThreadPoolExecutor(len(REPORTS)) as pool:
+    with ThreadPoolExecutor(3) as pool:
         list(pool.map(lambda name: published.write(name, version, REPORTS[name](after)), REPORTS))
     published.publish(version)
     return published

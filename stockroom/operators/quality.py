@@ -70,6 +70,29 @@ def check_primary_key(tables: Tables) -> DataFrame:
     return _union_all([primary_key_violations(tables[t], t) for t in S.KEYED_TABLES])
 
 
+def alike_keys(df: DataFrame, table: str) -> DataFrame:
+    """Groups of keys that differ only in letter case or trailing spaces.
+
+    Many databases compare text so by default and refuse such keys as duplicates.  Accents count.
+    """
+    key = S.spec(table).key
+    texts = {c for c, kind in df.select(*key).dtypes if kind == "string"}
+    folded = [F.lower(F.rtrim(F.col(k))).alias(k) if k in texts else F.col(k) for k in key]
+    present = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in key])
+    exact = df.where(present).groupBy(*key).agg(F.count("*").alias("_n"))
+    return (exact.groupBy(*folded).agg(F.count("*").alias("spellings"), F.sum("_n").alias("rows"))
+            .where("spellings > 1").select(F.lit(table).alias("table_name"), row_key(key).alias("row_key"), "spellings", "rows"))
+
+
+#: The tables with text in their key.
+TEXT_KEYED = ("books", "stores_inventory", "book_authors", "book_genres", "book_publishers", "book_reviews", "deliveries")
+
+
+def check_keys_ignoring_case(tables: Tables) -> DataFrame:
+    """Keys of all tables with text in their key that differ only in case or trailing spaces."""
+    return _union_all([alike_keys(tables[t], t) for t in TEXT_KEYED])
+
+
 def _parent_keys(tables: Tables, ref: S.Reference, child_type) -> DataFrame:
     return (tables[ref.parent].select(F.col(ref.parent_column).cast(child_type).alias("_pk"))
             .where(F.col("_pk").isNotNull()))
@@ -220,6 +243,19 @@ def _any(conds: list[Column]) -> Column:
     return reduce(lambda a, b: a | b, [F.coalesce(c, F.lit(False)) for c in conds])
 
 
+def row_checks(table: str) -> dict[str, Column]:
+    """Per rule that needs nothing but the row itself: whether a row of ``table`` fails it."""
+    sp = S.spec(table)
+    return {
+        "not_null": _any([F.col(c).isNull() for c in sp.required]),
+        "max_length": _any([text_length(c) > w for c, w in sp.widths.items()]),
+        "isbn_length": (F.coalesce(text_length("isbn13") != 13, F.lit(False))
+                        if table == "books" else F.lit(False)),
+        "rating_range": (F.coalesce((F.col("rating") < 0) | (F.col("rating") > 5), F.lit(False))
+                         if table == "reviews" else F.lit(False)),
+    }
+
+
 def flag_rows(df: DataFrame, table: str, parents: Mapping[str, DataFrame]) -> DataFrame:
     """Add one boolean column per rule (``_fail_<rule>``) to every row of ``df``.
 
@@ -244,16 +280,8 @@ def flag_rows(df: DataFrame, table: str, parents: Mapping[str, DataFrame]) -> Da
               .withColumn(f"_ok{i}", F.lit(True)))
         out = out.join(pk, F.col(ref.column) == F.col(f"_pk{i}"), "left").drop(f"_pk{i}")
         fk_missing.append(F.col(ref.column).isNotNull() & F.col(f"_ok{i}").isNull())
-    checks = {
-        "primary_key": F.coalesce(F.col("_dup"), F.lit(False)),
-        "not_null": _any([F.col(c).isNull() for c in sp.required]),
-        "max_length": _any([text_length(c) > w for c, w in sp.widths.items()]),
-        "isbn_length": (F.coalesce(text_length("isbn13") != 13, F.lit(False))
-                        if table == "books" else F.lit(False)),
-        "rating_range": (F.coalesce((F.col("rating") < 0) | (F.col("rating") > 5), F.lit(False))
-                         if table == "reviews" else F.lit(False)),
-        "foreign_key": _any(fk_missing),
-    }
+    checks = {"primary_key": F.coalesce(F.col("_dup"), F.lit(False)), **row_checks(table),
+              "foreign_key": _any(fk_missing)}
     out = out.select(*sp.columns, *[c.alias(f"_fail_{r}") for r, c in checks.items()])
     return out
 
@@ -437,6 +465,17 @@ CHECK_PRIMARY_KEY_SQL = _sql_union([
     f"GROUP BY {', '.join(S.spec(t).key)} HAVING count(*) > 1"
     for t in S.KEYED_TABLES])
 
+def _sql_folded(column: str) -> str:
+    return f"lower(rtrim({column}, ' '))" if column in ("isbn", "isbn13", "note") else f"CAST({column} AS VARCHAR)"
+
+
+CHECK_KEYS_IGNORING_CASE_SQL = _sql_union([
+    f"SELECT '{t}' AS table_name, {" || '|' || ".join(map(_sql_folded, S.spec(t).key))} AS row_key, "
+    f"count(DISTINCT ({', '.join(S.spec(t).key)}, 0)) AS spellings, count(*) AS rows FROM {t} "
+    f"WHERE {' AND '.join(f'{k} IS NOT NULL' for k in S.spec(t).key)} "
+    f"GROUP BY 2 HAVING count(DISTINCT ({', '.join(S.spec(t).key)}, 0)) > 1"
+    for t in TEXT_KEYED])
+
 CHECK_FOREIGN_KEY_SQL = _sql_union([
     f"SELECT '{t}' AS table_name, '{r.column}' AS column_name, "
     f"{_sql_row_key(S.spec(t).key)} AS row_key, CAST({r.column} AS VARCHAR) AS value "

@@ -15,7 +15,7 @@ from tests.conftest import assert_same_rows, duck_over
 
 NAMES = ["check_primary_key", "check_foreign_key", "check_not_null", "check_isbn_length",
          "check_rating_range", "check_max_length", "check_move_requests",
-         "data_quality_scorecard"]
+         "data_quality_scorecard", "check_keys_ignoring_case"]
 
 
 @pytest.mark.parametrize("name", NAMES)
@@ -100,3 +100,10 @@ def test_validated_load_cleans_parents_first_and_reruns_alike(spark, data_dir, t
     raw = Tables(spark, data_dir)
     assert clean["authors"].where("date_of_birth < date'1582-10-15'").count() > 0
     assert clean["books"].count() < raw["books"].count()
+
+
+def test_keys_alike_but_for_case_and_trailing_spaces(spark):
+    # Made-up notes: two suppliers that differ by an accent, each registered in several spellings.
+    notes = ["AB-1", "ab-1", "ab-1  ", "ÅB-1", "åB-1", " AB-1", "ab-1", "CD-1", "CD-1"]
+    lines = spark.createDataFrame([(i, n, None, 1, "x", 1) for i, n in enumerate(notes)], S.DELIVERIES.schema)
+    assert {tuple(r)[1:] for r in quality.alike_keys(lines, "deliveries").collect()} == {("ab-1|1|x", 3, 4), ("åb-1|1|x", 2, 2)}
