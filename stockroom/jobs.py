@@ -15,7 +15,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from stockroom.operators import conversion, deliveries, isbn_repair, monthly_stock, nightly, quality, transfers
-from stockroom.plans import catalogue, recommendations, report_views, reports
+from stockroom.plans import catalogue, reader_reach, recommendations, report_views, reports
 from stockroom.sources.published import Published
 from stockroom.sources.tables import (Tables, input_fingerprint, new_run_dir, register_view, table_path, work_dir,
                                       write_parquet)
@@ -217,6 +217,15 @@ def rebalance_opportunities(spark: SparkSession, data_dir: str, threshold: int =
     return catalogue.rebalance_opportunities(Tables(spark, data_dir), threshold)
 
 
+def monthly_reader_reach(spark: SparkSession, data_dir: str, sketches: str | None = None) -> DataFrame:
+    """Estimated reviewers of each month, how many of them returned and how many there have been.
+
+    ``sketches`` is the folder of an earlier run's monthly sketches; only later months are then read.
+    """
+    path = sketches or new_run_dir(spark, "reader_sketches")
+    return reader_reach.reader_reach(reader_reach.add_months(spark, Tables(spark, data_dir)["reviews"], path))
+
+
 def co_reviewed_books(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """Per book: the n other books that share the most reviewers with it."""
     return recommendations.co_reviewed_books(Tables(spark, data_dir), n)
