@@ -14,7 +14,7 @@ from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stockroom.operators import conversion, deliveries, isbn_repair, monthly_stock, nightly, quality, transfers
+from stockroom.operators import conversion, deliveries, isbn_repair, monthly_stock, nightly, quality, stock_buckets, transfers
 from stockroom.plans import catalogue, reader_reach, recommendations, report_views, reports
 from stockroom.sources.published import Published
 from stockroom.sources.tables import (Tables, input_fingerprint, new_run_dir, register_view, table_path, work_dir,
@@ -328,6 +328,7 @@ def move_book(spark: SparkSession, data_dir: str, from_store_id: int | None = No
               quantity: int | None = None, output_dir: str | None = None) -> DataFrame:
     """Move copies of one ISBN between two stores; returns the new stock snapshot.
 
+    The stock is laid out in buckets once; this and later moves rewrite one bucket only.
     Without any parameters, the earliest logged move request (lowest seq) supplies all four of
     them; otherwise both stores and the ISBN are required, and the quantity is 1 unless given.
     The temporary view ``move_book_outcome`` holds the move and its status.
@@ -347,13 +348,15 @@ def move_book(spark: SparkSession, data_dir: str, from_store_id: int | None = No
         r = first[0]
         from_store_id, to_store_id, isbn, quantity = (
             r["from_store_id"], r["to_store_id"], r["isbn"], r["quantity"])
-    result = transfers.move_book(spark, tables["stores_inventory"], tables["stores"],
-                                 from_store_id, to_store_id, isbn, quantity,
-                                 new_run_dir(spark, "move_book", output_dir))
-    spark.createDataFrame([(from_store_id, to_store_id, isbn, quantity, result.status)],
+    digest = input_fingerprint(spark, [table_path(data_dir, "stores_inventory")], transfers.RULES_VERSION)
+    layout = f"{work_dir(spark, output_dir)}/stockroom/stock_buckets/{digest}"
+    stock_buckets.lay_out(tables["stores_inventory"], layout)
+    stock = stock_buckets.BucketedStock(spark, layout, new_run_dir(spark, "move_book", output_dir))
+    status = stock.move(tables["stores"], from_store_id, to_store_id, isbn, quantity)
+    spark.createDataFrame([(from_store_id, to_store_id, isbn, quantity, status)],
                           "from_store_id long, to_store_id long, isbn string, quantity long, status string"
                           ).createOrReplaceTempView("move_book_outcome")
-    return result.stock(spark)
+    return stock.stock()
 
 
 def move_books_batch(spark: SparkSession, data_dir: str,

@@ -579,32 +579,27 @@ class MoveResult:
                 .select("store_id", "isbn", "quantity"))
 
 
-def move_book(spark: SparkSession, stock: DataFrame, stores: DataFrame, from_store_id: int,
-              to_store_id: int | None, isbn: str, quantity: int | None = 1,
-              target: str | None = None) -> MoveResult:
-    """Move copies of one ISBN between two stores and write the new stock snapshot.
+def applied_move(spark: SparkSession, stock: DataFrame, stores: DataFrame, from_store_id: int,
+                 to_store_id: int | None, isbn: str, quantity: int | None = 1) -> tuple[str, DataFrame]:
+    """The status of moving copies of one ISBN between two stores, and the tagged stock afterwards.
 
     The verdict needs only the stock rows of the two keys, which a filter on
     (isbn, store_id) reads with Parquet pushdown; the change is then applied
-    to the whole stock as column expressions in one pass, and the result is
-    written beside the old snapshot together with the quarantined ambiguous
-    rows.
+    to ``stock`` as column expressions in one pass.
     """
-    target = target or new_run_dir(spark, "move_book")
     keys = [k for k in (from_store_id, to_store_id) if k is not None]
     local = (stock.where((F.col("isbn") == F.lit(isbn)) & F.col("store_id").isin(keys))
              .select("store_id", "quantity").distinct().collect())
     seen: dict = {}
     for r in local:
         seen.setdefault(r["store_id"], set()).add(r["quantity"])
-    ambiguous = {s for s, qs in seen.items() if len(qs) > 1}
-    current = {s: next(iter(qs)) for s, qs in seen.items() if len(qs) == 1}
+    current, ambiguous = _settle(seen)
     known = to_store_id is not None and bool(
         stores.where(F.col("id") == F.lit(to_store_id)).limit(1).count())
     status = decide(quantity, from_store_id, to_store_id, known, current, ambiguous)
 
     # A moved request never touches an ambiguous key, so the change can be
-    # applied to the tagged snapshot as a whole; one job writes both parts.
+    # applied to the tagged snapshot as a whole.
     snapshot = tag_ambiguous(stock)
     if status == MOVED and from_store_id != to_store_id:
         q = F.col("quantity")
@@ -618,6 +613,20 @@ def move_book(spark: SparkSession, stock: DataFrame, stores: DataFrame, from_sto
                                             "store_id bigint, isbn string, quantity int, "
                                             "kind string")
             snapshot = snapshot.unionByName(new_row)
+    return status, snapshot
+
+
+def move_book(spark: SparkSession, stock: DataFrame, stores: DataFrame, from_store_id: int,
+              to_store_id: int | None, isbn: str, quantity: int | None = 1,
+              target: str | None = None) -> MoveResult:
+    """Move copies of one ISBN between two stores and write the new stock snapshot.
+
+    The result is written beside the old snapshot together with the
+    quarantined ambiguous rows.  ``stock_buckets`` makes the same move without
+    writing the whole stock.
+    """
+    target = target or new_run_dir(spark, "move_book")
+    status, snapshot = applied_move(spark, stock, stores, from_store_id, to_store_id, isbn, quantity)
     snapshot.write.mode("overwrite").partitionBy("kind").parquet(f"{target}/snapshot")
     spark.createDataFrame([(from_store_id, to_store_id, isbn, quantity, status)],
                           "from_store_id bigint, to_store_id bigint, isbn string, "
@@ -626,8 +635,6 @@ def move_book(spark: SparkSession, stock: DataFrame, stores: DataFrame, from_sto
     return MoveResult(status, target)
 
 
-
-
 # ---------------------------------------------------------------------------
 # Several jobs moving stock at once
 # ---------------------------------------------------------------------------
