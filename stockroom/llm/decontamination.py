@@ -197,9 +197,10 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
             found.append(stored(hit.groupBy(F.sha2("text", 256).alias("digest"))
                                 .agg(F.any_value("found").alias("found")).select("digest", "found.*"), "passages"))
     covered = F.transform(F.flatten(F.collect_list("runs")), lambda r: F.sequence(r["first"], r["last"]))
-    merged = reduce(DataFrame.unionAll, found).groupBy("digest").agg(
+    # Stored, its size is known: mostly small enough to reach the documents without a shuffle.
+    merged = stored(reduce(DataFrame.unionAll, found).groupBy("digest").agg(
         F.size(F.array_distinct(F.flatten(covered))).cast("long").alias("n_hit"),
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"))
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items")), "passages-merged")
     return (docs.select("doc_id", _n_words("text").alias("n_words"), F.sha2("text", 256).alias("digest"))
             .join(merged, "digest", "left")
             .select("doc_id", "n_words", F.coalesce("n_hit", F.lit(0).cast("long")).alias("n_hit"),

@@ -48,7 +48,9 @@ def languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Text statistics of every document and whether the learned quality rules keep it."""
     docs = read(spark, data_dir)
-    return quality_rules.judge_documents(docs, quality_rules.train(docs, read(spark, data_dir, "labels")))
+    judged = quality_rules.judge_documents(docs, quality_rules.train(docs, read(spark, data_dir, "labels")))
+    first = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
+    return judged.select(*first, *[c for c in judged.columns if c not in first])
 
 
 def encoded_and_decoded(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:

@@ -79,7 +79,7 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = (5.0, 2.0, 1.0), budget_sh
     # Only the cut slice is ordered document by document.
     order = Window.partitionBy("source").orderBy(_ordered(seed), "doc_id", "size")
     in_cut = (placed.where(F.col("slice") == F.col("cut.slice"))
-              .withColumn("extra", F.col("cut.before") + F.sum("size").over(order) <= F.col("rest")))
+              .withColumn("extra", (F.col("rest") > 0) & (F.col("cut.before") + F.sum("size").over(order) <= F.col("rest"))))
     others = (placed.where(F.col("cut").isNull() | (F.col("slice") != F.col("cut.slice")))
               .withColumn("extra", (F.col("rest") > 0)
                           & (F.col("cut").isNull() | (F.col("slice") < F.col("cut.slice")))))
