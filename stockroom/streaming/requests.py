@@ -20,7 +20,7 @@ def check_move_requests_stream(spark: SparkSession, source_dir: str, static_dir:
     copies per seq; a seq is reported the first time its count passes one,
     checked against the seqs already reported in earlier batches (a small
     set: only redelivered requests).  Requests with problems are copied to a
-    quarantine as they arrive.
+    quarantine as they arrive, redelivered ones to a folder of their own in it.
     """
     static = Tables(spark, static_dir)
     stores = static["stores"].select(F.col("id").alias("_sid")).where("_sid IS NOT NULL").distinct()
@@ -48,13 +48,15 @@ def check_move_requests_stream(spark: SparkSession, source_dir: str, static_dir:
 
     run_to_end(judged, f"{out_dir}/checkpoint_requests", quarantine)
 
+    # Copies of a request are equal, so the greatest is any of them.
+    rest = ("requested_at", "from_store_id", "to_store_id", "isbn", "quantity")
     copies = table_stream(spark, source_dir, "move_requests", max_files_per_trigger) \
-        .groupBy("seq").agg(F.count(F.lit(1)).alias("copies"))
+        .groupBy("seq").agg(F.count(F.lit(1)).alias("copies"), F.max(F.struct(*rest)).alias("request"))
 
     def redelivered(batch: DataFrame, batch_id: int) -> None:
         earlier = read_batches(spark, f"{out_dir}/redelivered", "seq bigint", before=batch_id)
-        new = batch.where("copies > 1").select("seq").join(earlier.select("seq"), "seq",
-                                                             "left_anti")
+        new = batch.where("copies > 1").select("seq", "request.*") \
+            .join(earlier.select("seq"), "seq", "left_anti")
         write_batch(new, f"{out_dir}/redelivered", batch_id)
 
     run_to_end(copies, f"{out_dir}/checkpoint_copies", redelivered, output_mode="update")
