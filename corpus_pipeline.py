@@ -13,19 +13,11 @@ from pyspark.sql import functions as F
 from stockroom.llm import bpe, jobs, language_id, line_dedup, mixing, near_dedup
 from stockroom.llm.text import stored
 
-#: Texts whose language is less certain than this are rejected.
-LEAST_CERTAINTY = 0.35
-
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep documents written in one of the languages that the labelled documents have.
-
-    Texts without letters and texts that resemble none of the languages go.
-    """
+    """Keep documents for which a language can be told; texts that are NULL or have no letters go."""
     predict = language_id.predictor(language_id.train(docs))
-    judged = docs.withColumn("_language", predict("text"))
-    known = (F.col("_language.language") != language_id.UNDETERMINED) & (F.col("_language.score") >= LEAST_CERTAINTY)
-    return judged.where(known).drop("_language")
+    return docs.where(predict("text")["language"] != language_id.UNDETERMINED)
 
 
 def without_boilerplate(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -34,16 +26,24 @@ def without_boilerplate(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates."""
-    kept = near_dedup.near_duplicates(docs).where("kept").select("doc_id")
-    return docs.join(stored(kept, "kept-documents"), "doc_id", "semi")
+    """Keep one document of each group of near duplicates.
+
+    Rows that share an id, or have none, stay or go together.
+    """
+    kept = near_dedup.near_duplicates(docs).where("kept").select(F.col("doc_id").alias("_id")).distinct()
+    return docs.join(stored(kept, "kept-documents"), F.col("doc_id").eqNullSafe(F.col("_id")), "semi")
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Take every document as often as its source's target asks: not at all, once or twice."""
-    taken = stored(mixing.mix(docs).where("repeats > 0").select("doc_id", "repeats"), "repeats")
-    copies = F.explode(F.sequence(F.lit(1), F.col("repeats"))).alias("_copy")
-    return docs.join(taken, "doc_id").select(*[docs[c] for c in docs.columns], copies).drop("_copy")
+    """Take every document as often as its source's target asks: not at all, once or twice.
+
+    Rows that share an id, or have none, are each taken as often as the one taken most.
+    """
+    taken = stored(mixing.mix(docs).where("repeats > 0").groupBy(F.col("doc_id").alias("_id"))
+                   .agg(F.max("repeats").alias("_repeats")), "repeats")
+    copies = F.explode(F.sequence(F.lit(1), F.col("_repeats"))).alias("_copy")
+    return (docs.join(taken, F.col("doc_id").eqNullSafe(F.col("_id")))
+            .select(*[docs[c] for c in docs.columns], copies).drop("_copy"))
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
