@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LinearSVC
 from pyspark.ml.linalg import SparseVector, VectorUDT
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockroom.llm.arrays import strings
@@ -32,7 +32,7 @@ FAMILIES = {
     "uralic": "et fi hu se",
 }
 FEATURES = 1 << 13
-#: The most documents of each language that the machines are trained on, chosen by a hash.
+#: The most texts of each language that the machines are trained on.
 TRAIN_ROWS = 1500
 UNDETERMINED = "und"
 
@@ -80,21 +80,25 @@ def _train_machine(rows: DataFrame, column: str, first: str, second: str) -> Mac
 def train(docs: DataFrame, train_rows: int = TRAIN_ROWS) -> Model:
     """Fit the machines to documents with ``text`` and a non-NULL ``lang``.
 
-    At most about ``train_rows`` whole texts of each language are used.
+    Of each language ``train_rows`` different whole texts are used, or all if it has fewer: those
+    with the smallest hashes.  A text that is repeated many times counts once.
     """
-    labelled = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select("lang", "text")
-    counts = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
-    share = F.element_at(F.create_map(*[F.lit(x) for k, n in counts.items() for x in (k, train_rows / n)]),
-                         F.col("lang")) if counts else F.lit(1.0)
-    family = {x: family_of(x) for x in counts}
+    labelled = (docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+                .select("lang", "text", F.xxhash64("text").alias("hash")))
+    smallest = F.row_number().over(Window.partitionBy("lang").orderBy("hash"))
+    chosen = stored(labelled.select("lang", "hash").distinct().withColumn("place", smallest)
+                    .where(F.col("place") <= train_rows).drop("place"), "language-texts")
+    languages = sorted(r.lang for r in chosen.select("lang").distinct().collect())
+    family = {x: family_of(x) for x in languages}
     families = sorted(set(family.values()))
-    if len(counts) < 2:
-        return Model(sorted(counts), [], {})
-    sample = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < share * (1 << 30))
+    if len(languages) < 2:
+        return Model(languages, [], {})
+    # So many rows of each language are few enough to be sent to all tasks.
+    sample = labelled.join(F.broadcast(chosen), ["lang", "hash"]).groupBy("lang", "hash").agg(F.any_value("text").alias("text"))
     named = F.element_at(F.create_map(*[F.lit(x) for pair in family.items() for x in pair]), F.col("lang"))
     rows = stored(sample.select("lang", named.alias("family"), F.udf(_vector, VectorUDT())("text").alias("features")), "language-sample")
-    within = {f: sorted(x for x in counts if family[x] == f) for f in families}
-    return Model(sorted(counts), [_train_machine(rows, "family", *p) for p in combinations(families, 2)],
+    within = {f: sorted(x for x in languages if family[x] == f) for f in families}
+    return Model(languages, [_train_machine(rows, "family", *p) for p in combinations(families, 2)],
                  {f: [_train_machine(rows, "lang", *p) for p in combinations(x, 2)] for f, x in within.items()})
 
 
