@@ -12,14 +12,16 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from itertools import groupby, islice
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockroom.llm.arrays import lists, strings
-from stockroom.llm.text import stored
+from stockroom.llm.arrays import lists, ranges, strings
+from stockroom.llm.text import documents_of, stored
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
@@ -29,6 +31,8 @@ BANDS, BAND_SIZE = 28, 6
 #: Texts of similarity 0.8 agree in 134 of the 168 coordinates on average, and in fewer than this
 #: many with a probability below 1e-10.
 LEAST_AGREEMENT = 96
+#: Bytes of signatures and of texts on each side of a block of comparisons.
+SIGNATURE_BLOCK, TEXT_BLOCK = 256 * BANDS * BAND_SIZE, 1 << 19
 _STEP = 0x9E3779B97F4A7C15
 
 
@@ -158,70 +162,133 @@ def similarity(a: str | Column, b: str | Column) -> Column:
     return compared(a, b)
 
 
-def _similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """Those of the pairs ``a``, ``b`` whose texts are similar."""
-    side = lambda x, column: texts.select(F.col("a").alias(x), F.col(column).alias(f"{column}_{x}"))
-    alike = stored(pairs.join(side("a", "signature"), "a").join(side("b", "signature"), "b")
-                   .where(agreement("signature_a", "signature_b") >= LEAST_AGREEMENT).select("a", "b"), "near-pairs")
-    compared = alike.join(side("a", "text"), "a").join(side("b", "text"), "b")
-    return stored(compared.select("a", "b", similarity("text_a", "text_b").alias("s"))
-                  .where(F.col("s") >= SIMILARITY).select("a", "b"), "near-links")
-
-
 def _central_links(members: DataFrame, texts: DataFrame) -> DataFrame:
-    """Links that connect most of each bucket with few comparisons.
+    """At most one link of each text: to the bucket centre whose signature agrees best with its own.
 
-    All are compared with the bucket's most central text, the one that shares most buckets with
-    most texts; those that aren't similar to it are compared with the most central of
-    themselves, and so on until a round finds no more links.
+    A bucket's centre is the text that shares most buckets with most texts, so that the members of
+    a large group meet at a few centres.
     """
-    weights = stored(members.groupBy("a").agg(F.sum("n").alias("weight")), "near-weights")
-    waiting = members.select("bucket", "a").join(weights, "a")
-    links = None
-    while True:
-        waiting = stored(waiting, "near-waiting")
-        centres = waiting.groupBy("bucket").agg(
-            F.max(F.struct("weight", (-F.col("a")).alias("minus_a"))).alias("top"), F.count("*").alias("n"))
-        centres = stored(centres.where("n > 1").select("bucket", (-F.col("top.minus_a")).alias("b")), "near-centres")
-        tries = waiting.join(centres, "bucket").where("a != b")
-        found = _similar(tries.select("a", "b").distinct(), texts)
-        links = found if links is None else links.unionByName(found)
-        if found.isEmpty():
-            return links
-        waiting = tries.join(found, ["a", "b"], "anti").select("bucket", "a", "weight")
+    weights = members.groupBy("a").agg(F.sum("n").alias("weight"))
+    weighed = stored(members.select("bucket", "a").join(weights, "a"), "near-weighed")
+    centres = weighed.groupBy("bucket").agg(F.max(F.struct("weight", (-F.col("a")).alias("minus_a"))).alias("top"))
+    tries = (weighed.select("bucket", "a").join(centres.select("bucket", (-F.col("top.minus_a")).alias("b")), "bucket")
+             .where("a != b").select("a", "b").distinct())
+    side = lambda x, column: texts.select(F.col("a").alias(x), F.col(column).alias(f"{column}_{x}"))
+    judged = (tries.join(side("a", "signature"), "a").join(side("b", "signature"), "b")
+              .select("a", "b", agreement("signature_a", "signature_b").alias("equal")))
+    best = stored(judged.where(F.col("equal") >= LEAST_AGREEMENT).groupBy("a").agg(F.max_by("b", F.struct("equal", "b")).alias("b")),
+                  "near-tries")
+    compared = best.join(side("a", "text"), "a").join(side("b", "text"), "b")
+    return stored(compared.select("a", "b", similarity("text_a", "text_b").alias("s"))
+                  .where(F.col("s") >= SIMILARITY).select("a", "b"), "near-central-links")
 
 
 def _links(texts: DataFrame, docs: DataFrame) -> DataFrame:
     """Pairs ``a``, ``b`` of similar texts that connect every class of them.
 
-    Links to central texts come first.  Then texts of a bucket that they leave in different
-    classes are compared with one another, whichever text was the centre.
+    Links to central texts come first.  Then the texts of a bucket that they leave in different
+    classes are compared with one another: first their signatures, then those texts whose
+    signature agrees with one of another class.
     """
     placed = texts.select(F.col("doc_id").alias("a"), F.explode(bands("signature")).alias("bucket"))
     shared = stored(placed.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1"), "near-buckets")
     members = stored(placed.join(shared, "bucket"), "near-members")
-    bodies = stored(docs.join(texts.select("doc_id", "signature"), "doc_id")
-                    .join(members.select(F.col("a").alias("doc_id")), "doc_id", "semi")
+    ids = stored(members.select(F.col("a").alias("doc_id")).distinct(), "near-ids")
+    bodies = stored(documents_of(docs, ids).join(texts.select("doc_id", "signature"), "doc_id")
                     .select(F.col("doc_id").alias("a"), "signature", "text"), "near-texts")
     links = _central_links(members, bodies)
-    return links.unionByName(_similar(_unconnected(_divided(members, links)), bodies))
+    divided = _divided(members, links)
+    signed = divided.join(bodies.select("a", F.col("signature").alias("data")), "a")
+    close = stored(_blocks(signed, SIGNATURE_BLOCK).mapInArrow(_with_partners, "bucket long, a long").distinct(), "near-close")
+    worded = divided.join(close, ["bucket", "a"]).join(bodies.select("a", F.encode("text", "UTF-8").alias("data")), "a")
+    found = stored(_blocks(worded, TEXT_BLOCK).mapInArrow(_similar_pairs, "a long, b long"), "near-other-links")
+    return links.unionByName(found)
 
 
 def _divided(members: DataFrame, links: DataFrame) -> DataFrame:
-    """The members of buckets that hold several classes: ``bucket``, ``a``, ``class_id`` and the
-    bucket's ``largest`` class."""
+    """The members of buckets that hold several classes: ``bucket``, ``a``, ``class_id`` and
+    ``apart``, true outside the bucket's largest class."""
     named = stored(members.select("bucket", "a").join(classes(links), "a", "left")
                    .select("bucket", "a", F.coalesce("class_id", "a").alias("class_id")), "near-named-members")
     sizes = named.groupBy("bucket", "class_id").agg(F.count("*").alias("m")).groupBy("bucket").agg(
         F.max_by("class_id", F.struct("m", "class_id")).alias("largest"), F.count("*").alias("k"))
-    return stored(named.join(sizes.where("k > 1").drop("k"), "bucket"), "near-divided")
+    return stored(named.join(sizes.where("k > 1"), "bucket")
+                  .select("bucket", "a", "class_id", (F.col("class_id") != F.col("largest")).alias("apart")), "near-divided")
 
 
-def _unconnected(divided: DataFrame) -> DataFrame:
-    """All pairs ``a``, ``b`` that share a bucket but no class."""
-    others = divided.where("class_id != largest").select("bucket", F.col("a").alias("x"), F.col("class_id").alias("class_x"))
-    pairs = divided.join(others, "bucket").where("class_id != class_x")
-    return pairs.select(F.least("a", "x").alias("a"), F.greatest("a", "x").alias("b")).distinct()
+def _blocks(members: DataFrame, size: int) -> DataFrame:
+    """Bring every text that stands apart in its bucket together with all texts of the bucket.
+
+    Both sides are cut into parts of about ``size`` bytes of ``data``, and each pair of parts is a
+    block of rows with one ``block`` number, so no bucket is too large for a task.
+    """
+    length = F.octet_length("data")
+    parts = lambda total: F.greatest(F.lit(1), F.ceil(total / size)).cast("int")
+    cuts = members.groupBy("bucket").agg(parts(F.sum(length)).alias("rows"),
+                                         parts(F.sum(F.when(F.col("apart"), length))).alias("columns"))
+    cut = members.join(cuts, "bucket")
+    own = lambda count: F.pmod(F.xxhash64("a"), F.col(count)).cast("int")
+    every = lambda count: F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+    sides = [cut.withColumn("row", own("rows")).withColumn("column", every("columns")).withColumn("apart", F.lit(False)),
+             cut.where("apart").withColumn("column", own("columns")).withColumn("row", every("rows"))]
+    block = F.xxhash64("bucket", "row", "column").alias("block")
+    rows = sides[0].unionByName(sides[1]).select(block, "bucket", "a", "class_id", "apart", "data")
+    return rows.repartition("block").sortWithinPartitions("block")
+
+
+def _block_sides(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[tuple], list[tuple]]]:
+    """The rows of each block: those that stand apart, and those to compare them with."""
+    rows = (row for batch in batches for at in range(0, len(batch), 64)
+            for row in zip(*(column.to_pylist() for column in batch.slice(at, 64).columns)))
+    for _, block in groupby(rows, itemgetter(0)):
+        sides = [], []
+        for _, bucket, a, class_id, apart, data in block:
+            sides[not apart].append((bucket, a, class_id, data))
+        if sides[0] and sides[1]:
+            yield sides
+
+
+def _batches(rows: Iterator[tuple[int, int]], names: list[str]) -> Iterator[pa.RecordBatch]:
+    while part := list(islice(rows, 10_000)):
+        yield pa.RecordBatch.from_arrays([pa.array(column, pa.int64()) for column in zip(*part)], names)
+
+
+def _other_class(apart: list[tuple], rest: list[tuple]) -> np.ndarray:
+    """Which pairs of the two sides are of different classes."""
+    return np.array([r[2] for r in apart])[:, None] != np.array([r[2] for r in rest])
+
+
+def _with_partners(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The texts whose signatures agree well enough with one of another class in their bucket."""
+    def found():
+        for apart, rest in _block_sides(batches):
+            x, y = (np.frombuffer(b"".join(r[3] for r in side), np.uint8).reshape(len(side), -1) for side in (apart, rest))
+            near = _other_class(apart, rest) & (np.array([(y == one).sum(1) for one in x]) >= LEAST_AGREEMENT)
+            yield from (apart[i][:2] for i in np.flatnonzero(near.any(1)))
+            yield from (rest[i][:2] for i in np.flatnonzero(near.any(0)))
+
+    return _batches(found(), ["bucket", "a"])
+
+
+def _similar_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Similar texts of different classes; of several in one class, one."""
+    def found():
+        for apart, rest in _block_sides(batches):
+            parts = [shingles(r[3].split()) for r in apart]
+            sizes = np.array([len(p) for p in parts])
+            elements = np.concatenate(parts)
+            order = np.argsort(elements, kind="stable")
+            elements, owners = elements[order], np.repeat(np.arange(len(parts)), sizes)[order]
+            other = _other_class(apart, rest)
+            for i, (_, b, _, text) in enumerate(rest):
+                own = shingles(text.split())
+                starts = np.searchsorted(elements, own)
+                held = ranges(starts, np.searchsorted(elements, own, "right") - starts)
+                both = np.bincount(owners[held], minlength=len(parts))
+                similar = (both >= SIMILARITY * (sizes + len(own) - both)) & other[:, i]
+                yield from {apart[j][2]: (apart[j][1], b) for j in np.flatnonzero(similar)}.values()
+
+    return _batches(found(), ["a", "b"])
 
 
 def classes(links: DataFrame) -> DataFrame:
