@@ -81,14 +81,18 @@ def signature(elements: np.ndarray, coordinates: int = BANDS * BAND_SIZE) -> np.
     while True:
         first, seeds, times, number = np.zeros(coordinates, np.uint64), elements, np.zeros(len(elements)), 0
         darts, arrivals = [], []
+        expected = coordinates * until
+        step = int(expected + 3 * np.sqrt(expected)) + 1  # enough throws at once for most elements
         while len(seeds):
-            number += 1
-            dart = _mixed(seeds + np.uint64(number * _STEP % 2**64))
-            times = times - np.log1p((dart >> np.uint64(11)) * -(2.0**-53)) / coordinates
-            inside = times < until
-            seeds, times = seeds[inside], times[inside]
+            numbers = np.arange(number + 1, number + step + 1, dtype=np.uint64)[:, None]
+            dart = _mixed(seeds + numbers * np.uint64(_STEP))
+            waits = np.log1p((dart >> np.uint64(11)) * -(2.0**-53)) / -coordinates
+            waits[0] += times
+            thrown = np.cumsum(waits, axis=0)
+            inside = thrown < until
             darts.append(dart[inside])
-            arrivals.append(times)
+            arrivals.append(thrown[inside])
+            seeds, times, number = seeds[inside[-1]], thrown[-1][inside[-1]], number + step
         dart = np.concatenate(darts)[np.argsort(-np.concatenate(arrivals))]
         first[(_mixed(dart) % np.uint64(coordinates)).astype(np.int64)] = dart  # the earliest is written last
         if first.all():
@@ -135,12 +139,18 @@ def bands(signatures: str | Column, level: int = 0) -> Column:
     return hashed(signatures)
 
 
+def _equal_bytes(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """In how many coordinates each row of ``x`` equals ``y``, added up eight at a time."""
+    packed = (x == y).view(np.uint64).sum(1, dtype=np.uint64)
+    return (packed * np.uint64(0x0101010101010101)) >> np.uint64(56)
+
+
 def agreement(a: str | Column, b: str | Column) -> Column:
     """In how many coordinates two signatures agree."""
 
     @F.arrow_udf("int")
     def agreeing(left: pa.Array, right: pa.Array) -> pa.Array:
-        return pa.array((_coordinates(left) == _coordinates(right)).sum(1), pa.int32())
+        return pa.array(_equal_bytes(_coordinates(left), _coordinates(right)).astype(np.int32))
 
     return agreeing(a, b)
 
@@ -263,7 +273,7 @@ def _with_partners(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     def found():
         for apart, rest in _block_sides(batches):
             x, y = (np.frombuffer(b"".join(r[3] for r in side), np.uint8).reshape(len(side), -1) for side in (apart, rest))
-            near = _other_class(apart, rest) & (np.array([(y == one).sum(1) for one in x]) >= LEAST_AGREEMENT)
+            near = _other_class(apart, rest) & (np.array([_equal_bytes(y, one) for one in x]) >= LEAST_AGREEMENT)
             yield from (apart[i][:2] for i in np.flatnonzero(near.any(1)))
             yield from (rest[i][:2] for i in np.flatnonzero(near.any(0)))
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from collections import Counter
 
+from stockroom.llm import near_dedup
 from stockroom.llm.near_dedup import near_duplicates
 
 
@@ -63,8 +64,13 @@ def test_links_that_avoid_the_centre(spark):
     assert {x.class_id for x in got} == {0}
 
 
-def test_two_similar_texts_among_many_of_one_template(spark):
-    """Made-up texts that share a template, none similar to another but the last two."""
+def test_two_similar_texts_among_many_of_one_template(spark, monkeypatch):
+    """Made-up texts that share a template, none similar to another but the last two.
+
+    Small blocks spread the comparisons of a bucket over many of them.
+    """
+    monkeypatch.setattr(near_dedup, "SIGNATURE_BLOCK", 10 * 168)
+    monkeypatch.setattr(near_dedup, "TEXT_BLOCK", 20_000)
     r = random.Random(7)
     word = lambda: "".join(r.choice("abcdefgh") for _ in range(5))
     template = [word() for _ in range(300)]
