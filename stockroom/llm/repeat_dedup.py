@@ -1,90 +1,178 @@
 """Removal of passages that earlier documents hold already, found with suffix arrays.
 
-One suffix array over a whole corpus can't be split.  Here every passage goes to a shard that its
-own bytes choose: the smallest hash among the short pieces of a 50-byte string is the same
-wherever the string stands, so all its occurrences meet under that key.  Only keys that two
-documents share take part, and equal surroundings are merged first, however many copies there
-are.  In each shard a suffix array with common-prefix lengths gives every repeat with all its
-occurrences.  A key with more surroundings than a shard should hold, as a common phrase has, is
-split further: there each 50-byte string is looked up by itself.
+One suffix array over a whole corpus can't be split.  Here every 50-byte string goes to a shard that
+its own bytes choose: the smallest hash among its short pieces is the same wherever the string
+stands, so all its occurrences meet under that key.  Neighbouring strings with one key form a
+passage.  Passages that are equal as a whole are found by digests; only of keys with several
+different passages are the bytes compared, one copy of each passage, in suffix arrays with
+common-prefix lengths.  A key with more passages than a shard should hold, as a common phrase has,
+is split further: there each 50-byte string is looked up by itself.
+
+Bitmaps tell every task which passages the next step needs, so the texts are read again where they
+lie and not shuffled.  A bit that two passages share lets one through that isn't needed, which
+costs a row and changes no result.
 """
 
 from __future__ import annotations
 
-import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stockroom.llm.arrays import lists, strings
+from stockroom.llm.arrays import ranges, slices, strings
 from stockroom.llm.near_dedup import _mixed
 from stockroom.llm.text import stored
 
 #: Bytes of the shortest repeat that is removed, and of the pieces that are hashed.
 LENGTH, PIECE = 50, 16
-#: Surroundings that one suffix array holds, about; the number of shards follows from it.
-SHARD_ROWS = 4_000
+#: Strings that can follow one another and share a piece; longer runs, as in periodic text, are cut.
+RUN = LENGTH - PIECE + 1
+#: Passages that one suffix array holds, about; the number of shards follows from it.
+SHARD_ROWS = 10_000
+#: Most bits of a bitmap, 64 MB, and the bits of one of its pages.
+BITS, PAGE = 1 << 29, 1 << 16
+#: Bit numbers that a task sorts at a time.
+HELD = 1 << 22
+FACTOR = np.uint64(0x9E3779B97F4A7C15)
+
+
+def piece_hashes(data: np.ndarray) -> np.ndarray:
+    """The hash of every piece of ``PIECE`` bytes."""
+    # Eight bytes fit into a number as they are, so only their second half is mixed in.
+    half, size = data.astype(np.uint64), 1
+    while size < PIECE // 2:
+        half = half[:-size] | half[size:] << np.uint64(8 * size)
+        size *= 2
+    return _mixed(_mixed(half[:-size] + np.uint64(1)) * FACTOR + half[size:])
 
 
-def window_keys(data: np.ndarray) -> np.ndarray:
-    """For every string of ``LENGTH`` bytes the smallest hash of its pieces of ``PIECE`` bytes."""
-    if len(data) < LENGTH:
-        return np.empty(0, np.int64)
-    hashes, size = data.astype(np.uint64) + np.uint64(1), 1
-    while size < PIECE:
-        hashes = hashes[:-size] * np.uint64(0x9E3779B97F4A7C15 + 2 * size) + hashes[size:]
-        size *= 2
-    hashes = _mixed(hashes)
-    width, span = LENGTH - PIECE + 1, 1
-    while span * 2 <= width:
+def smallest(hashes: np.ndarray) -> np.ndarray:
+    """For every string of ``LENGTH`` bytes the smallest hash of its pieces."""
+    span = 1
+    while span * 2 <= RUN:
         hashes = np.minimum(hashes[:-span], hashes[span:])
         span *= 2
-    rest = width - span
-    return (np.minimum(hashes[:-rest], hashes[rest:]) if rest else hashes).view(np.int64)
+    rest = RUN - span
+    return np.minimum(hashes[:-rest], hashes[rest:]) if rest else hashes
+
 
+class Passages:
+    """The passages of some texts: runs of strings with one key.
 
-def _bytes(text: str | None) -> np.ndarray:
-    return np.frombuffer((text or "").encode(), np.uint8)
+    ``data`` holds the texts one after another.  Of each passage ``text`` is the number of its text,
+    ``at`` its place in ``data``, ``start`` that in its text, and ``length`` its bytes.
+    """
 
+    def __init__(self, texts: list[str]):
+        parts = [t.encode() for t in texts]
+        self.data = np.frombuffer(b"".join(parts), np.uint8)
+        lengths = np.fromiter(map(len, parts), np.int64, len(parts))
+        stops = np.cumsum(lengths)
+        if len(self.data) < LENGTH:
+            self.pieces = self.key = np.empty(0, np.uint64)
+            self.text = self.at = self.start = self.length = np.empty(0, np.int64)
+            return
+        self.pieces = piece_hashes(self.data)
+        keys = smallest(self.pieces)
+        new = np.r_[True, keys[1:] != keys[:-1]]
+        # A text's last strings end where it ends; what begins later would reach into the next text.
+        new[stops[stops < len(keys)]] = True
+        last = np.maximum(stops - LENGTH + 1, stops - lengths)
+        new[last[last < len(keys)]] = True
+        runs = np.flatnonzero(new)
+        text = np.searchsorted(stops, runs, "right")
+        inside = runs + LENGTH <= stops[text]
+        count = np.diff(np.r_[runs, len(keys)])[inside]
+        runs, text = runs[inside], text[inside]
+        cuts = (count + RUN - 1) // RUN
+        number = ranges(np.zeros(len(cuts), np.int64), cuts)
+        self.at = np.repeat(runs, cuts) + number * RUN
+        self.text = np.repeat(text, cuts)
+        self.length = np.minimum(np.repeat(count, cuts) - number * RUN, RUN) + LENGTH - 1
+        self.start = self.at - (stops - lengths)[self.text]
+        self.key = keys[self.at]
+
+    def digests(self, at: np.ndarray, length: np.ndarray | int) -> np.ndarray:
+        """A hash of each range of ``data``; its pieces leave no byte out."""
+        total = np.full(len(at), length, np.uint64)
+        for i in range(6):
+            total = _mixed(total * FACTOR + self.pieces[at + (length - PIECE) * i // 5])
+        return total.view(np.int64)
+
+
+def _documents(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, Passages]]:
+    """The ids and passages of documents, a bounded number of characters at a time."""
+    for batch in batches:
+        ids, at = batch["doc_id"].to_numpy(), 0
+        for texts in slices(strings(batch["text"])):
+            yield ids[at:at + len(texts)], Passages(texts)
+            at += len(texts)
+
+
+def _key_hash(key: np.ndarray) -> np.ndarray:
+    # The smallest of many hashes is rarely a large number, so it is mixed again.
+    return _mixed(key + FACTOR)
+
+
+def _place_hash(doc_id: np.ndarray, start: np.ndarray) -> np.ndarray:
+    return _mixed(_mixed(doc_id.astype(np.int64).view(np.uint64)) + start.astype(np.uint64))
+
+
+def _is_set(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    bits = hashes % np.uint64(8 * len(bitmap))
+    return (bitmap[bits >> np.uint64(3)] >> (bits & np.uint64(7)).astype(np.uint8)) & 1 == 1
+
+
+def _bits_for(rows: int) -> int:
+    """Bits of a bitmap that so many rows fill to a quarter at most, unless that is too large."""
+    return min(BITS, max(PAGE, 1 << (4 * rows).bit_length()))
+
+
+def _bitmap(rows: DataFrame, hashes: Callable[[Iterator[pa.RecordBatch]], Iterator[np.ndarray]], least: int,
+            size: int) -> Broadcast:
+    """For all tasks, a bitmap of ``size`` bits; those are set that ``hashes`` hits ``least`` times or more.
+
+    Two bytes a number are shuffled: its place in its page.
+    """
 
-def _distinct_keys():
-    @F.arrow_udf("array<long>")
-    def keys(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            for at in range(0, len(batch), 256):
-                found = (window_keys(_bytes(t)) for t in strings(batch.slice(at, 256)))
-                yield lists([np.unique(k[np.r_[True, k[1:] != k[:-1]]]) if len(k) else k for k in found], pa.int64())
-
-    return keys
-
-
-def _surroundings():
-    """The parts of a text whose strings all have one of the given keys, with that key."""
-
-    @F.arrow_udf("array<struct<key: long, start: int, digest: binary, part: binary>>")
-    def parts(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        kind = pa.list_(pa.struct([("key", pa.int64()), ("start", pa.int32()), ("digest", pa.binary()),
-                                   ("part", pa.binary())]))
-        for texts, wanted in batches:
-            for at in range(0, len(texts), 64):
-                out = []
-                for text, keys in zip(strings(texts.slice(at, 64)), wanted.slice(at, 64)):
-                    data = text.encode()
-                    found = window_keys(np.frombuffer(data, np.uint8))
-                    starts = np.flatnonzero(np.r_[True, found[1:] != found[:-1]])
-                    ends = np.r_[starts[1:], len(found)] + LENGTH - 1
-                    use = np.isin(found[starts], np.asarray(keys.values))
-                    rows = []
-                    for k, a, b in zip(found[starts[use]].tolist(), starts[use].tolist(), ends[use].tolist()):
-                        part = data[a:b]
-                        rows.append((k, a, hashlib.blake2b(part, digest_size=12).digest(), part))
-                    out.append([dict(zip(("key", "start", "digest", "part"), r)) for r in rows])
-                yield pa.array(out, kind)
-
-    return parts
+    def packed(held: list[np.ndarray]) -> pa.RecordBatch:
+        numbers = np.sort((np.concatenate(held) % np.uint64(size)).astype(np.uint32))
+        pages, first = np.unique(numbers // PAGE, return_index=True)
+        offsets = np.r_[first, len(numbers)].astype(np.int32) * 2
+        places = pa.Array.from_buffers(pa.binary(), len(pages), [
+            None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer((numbers % PAGE).astype(np.uint16))])
+        return pa.RecordBatch.from_arrays([pa.array(pages.astype(np.int32)), places], ["page", "places"])
+
+    def sent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, count = [], 0
+        for numbers in hashes(batches):
+            held.append(numbers)
+            count += len(numbers)
+            if count >= HELD:
+                yield packed(held)
+                held, count = [], 0
+        if count:
+            yield packed(held)
+
+    def page(table: pa.Table) -> pa.Table:
+        pages = table["page"].to_numpy()
+        places = table["places"].to_pylist()
+        out = []
+        for number in np.unique(pages):
+            hit = np.frombuffer(b"".join(places[i] for i in np.flatnonzero(pages == number)), np.uint16)
+            out.append((int(number), np.packbits(np.bincount(hit, minlength=PAGE) >= least, bitorder="little").tobytes()))
+        return pa.table({"page": pa.array([n for n, _ in out], pa.int32()), "places": pa.array([b for _, b in out], pa.binary())})
+
+    kind = "page int, places binary"
+    pages = rows.mapInArrow(sent, kind).groupBy(F.shiftright("page", 4)).applyInArrow(page, kind).toArrow()
+    bitmap = np.zeros((size // PAGE, PAGE // 8), np.uint8)
+    for number, places in zip(pages["page"].to_pylist(), pages["places"]):
+        bitmap[number] = np.frombuffer(places.as_buffer(), np.uint8)
+    return rows.sparkSession.sparkContext.broadcast(bitmap.ravel())
 
 
 def suffix_array(data: np.ndarray, ends: np.ndarray, depth: int = LENGTH) -> tuple[np.ndarray, np.ndarray]:
@@ -116,11 +204,10 @@ def suffix_array(data: np.ndarray, ends: np.ndarray, depth: int = LENGTH) -> tup
 
 
 def _earlier_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of one shard's parts, the ranges that a document before the part's own first one holds.
+    """Of one shard's passages, the ranges that a document before the passage's own one holds.
 
     Neighbours in the suffix array with ``LENGTH`` bytes or more in common form an interval, which
-    has all places of a string.  Strings that extend one another leftwards and have the same
-    first document are given as one range.
+    has all places of a string.
     """
     table = pa.Table.from_batches(list(batches)).combine_chunks()
     if not len(table):
@@ -130,53 +217,108 @@ def _earlier_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
     lengths = np.fromiter(map(len, parts), np.int64, len(parts))
     stops = np.cumsum(lengths)
     part_of = np.repeat(np.arange(len(parts)), lengths)
-    owner = np.asarray(table["first_id"])[part_of]
+    owner = table["doc_id"].to_numpy()[part_of]
     order, common = suffix_array(data, stops[part_of])
     opens = np.flatnonzero(common < LENGTH)
     first = np.empty(len(data), np.int64)
     first[order] = np.repeat(np.minimum.reduceat(owner[order], opens), np.diff(np.r_[opens, len(data)]))
     at = np.flatnonzero(first < owner)
-    new = np.r_[True, (np.diff(at) != 1) | (first[at[1:]] != first[at[:-1]]) | (part_of[at[1:]] != part_of[at[:-1]])]
-    starts = at[new[:len(at)]]
-    counts = np.diff(np.r_[np.flatnonzero(new[:len(at)]), len(at)])
-    own = part_of[starts]
+    new = np.flatnonzero(np.r_[True, (np.diff(at) != 1) | (part_of[at[1:]] != part_of[at[:-1]])][:len(at)])
+    own = part_of[at[new]]
     yield pa.RecordBatch.from_arrays(
-        [table["key"].take(pa.array(own)).combine_chunks(), table["digest"].take(pa.array(own)).combine_chunks(),
-         pa.array(starts - (stops - lengths)[own], pa.int32()), pa.array(counts + LENGTH - 1, pa.int32()),
-         pa.array(first[starts], pa.int64())], ["key", "digest", "from", "length", "first_id"])
+        [pa.array(owner[at[new]]), pa.array(at[new] - (stops - lengths)[own] + table["start"].to_numpy()[own], pa.int32()),
+         pa.array(np.diff(np.r_[new, len(at)]) + LENGTH - 1, pa.int32())], ["doc_id", "start", "length"])
 
 
-def _earlier_strings(parts: DataFrame) -> DataFrame:
-    """What ``_earlier_passages`` finds, string by string, so that no task needs all parts of a key."""
-    places = parts.select("key", "digest", "first_id", "part",
-                          F.explode(F.sequence(F.lit(0), F.octet_length("part") - LENGTH)).alias("from"))
-    string = F.unhex(F.md5(F.substring("part", F.col("from") + 1, F.lit(LENGTH))))
-    held = stored(places.select("key", "digest", "from", "first_id", string.alias("string")), "repeat-strings")
-    first = held.groupBy("string").agg(F.min("first_id").alias("earliest"), F.max("first_id").alias("latest"))
-    return (held.join(first.where("earliest < latest"), "string").where("earliest < first_id")
-            .select("key", "digest", "from", F.lit(LENGTH).alias("length"), F.col("earliest").alias("first_id")))
+def _compared_as_a_whole(docs: DataFrame, shared: Broadcast) -> DataFrame:
+    """Passages under keys that two documents share: ``doc_id``, ``start``, ``length``, and whether an
+    ``earlier`` document has the whole passage.
+
+    Of the others only those are given whose key has different passages, since these can have
+    strings in common.  ``common`` is the key if it has more of them than a shard should hold.
+    """
+
+    def digested(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for ids, p in _documents(batches):
+            use = np.flatnonzero(_is_set(shared.value, _key_hash(p.key)))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(ids[p.text[use]]), pa.array(p.key[use].view(np.int64)), pa.array(p.digests(p.at[use], p.length[use])),
+                 pa.array(p.start[use], pa.int32()), pa.array(p.length[use], pa.int32())],
+                ["doc_id", "key", "digest", "start", "length"])
+
+    # One shuffle and one sort serve all windows.
+    rows = (docs.mapInArrow(digested, "doc_id long, key long, digest long, start int, length int")
+            .repartition("key").sortWithinPartitions("key", "digest", "doc_id"))
+    key, equal = Window.partitionBy("key"), Window.partitionBy("key", "digest").orderBy("doc_id")
+    several = (F.min("digest").over(key) < F.max("digest").over(key)) & (F.min("doc_id").over(key) < F.max("doc_id").over(key))
+    told = (rows.withColumn("several", several).withColumn("earlier", F.first("doc_id").over(equal) < F.col("doc_id"))
+            .withColumn("passages", F.count_if(~F.col("earlier")).over(key)))
+    return told.where("earlier or several").select(
+        "doc_id", "start", "length", "earlier", F.when(F.col("passages") > SHARD_ROWS, F.col("key")).alias("common"))
+
+
+def _string_by_string(docs: DataFrame, chosen: Callable[[np.ndarray, Passages], np.ndarray], common: np.ndarray) -> DataFrame:
+    """Repeats inside passages of the ``common`` keys, without any task that needs all passages of a key."""
+
+    def single(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for ids, p in _documents(batches):
+            use = chosen(ids, p)
+            use = use[np.isin(p.key[use], common)]
+            count = p.length[use] - LENGTH + 1
+            at, own = ranges(p.at[use], count), np.repeat(use, count)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(ids[p.text[own]]), pa.array(p.key[own].view(np.int64)), pa.array(p.digests(at, LENGTH)),
+                 pa.array(p.start[own] + at - p.at[own], pa.int32())], ["doc_id", "key", "digest", "start"])
+
+    equal = Window.partitionBy("key", "digest").orderBy("doc_id")
+    return (docs.mapInArrow(single, "doc_id long, key long, digest long, start int")
+            .withColumn("first_id", F.first("doc_id").over(equal)).where("first_id < doc_id")
+            .select("doc_id", "start", F.lit(LENGTH).alias("length")))
 
 
 def repeated_ranges(docs: DataFrame) -> DataFrame:
     """Byte ranges that a document with a smaller id holds too: ``doc_id``, ``start``, ``length``."""
-    keys = docs.select("doc_id", F.explode(_distinct_keys()("text")).alias("key"))
-    shared = stored(keys.groupBy("key").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b"))
-                    .where("a < b").select("key"), "repeat-keys")
-    wanted = stored(keys.join(shared, "key").groupBy("doc_id").agg(F.collect_list("key").alias("keys")), "repeat-wanted")
-    parts = stored(docs.join(wanted, "doc_id").select("doc_id", F.explode(_surroundings()("text", "keys")).alias("p"))
-                   .select("doc_id", "p.*"), "repeat-parts")
-    merged = stored(parts.groupBy("key", "digest").agg(F.min("doc_id").alias("first_id"), F.first("part").alias("part")),
-                    "repeat-merged")
-    whole = merged.select("key", "digest", F.lit(0).alias("from"), F.octet_length("part").alias("length"), "first_id")
-    # Where all surroundings of a key are equal, there is nothing to find inside them.
-    several = stored(merged.groupBy("key").count().where("count > 1"), "repeat-several")
-    few, many = several.where(F.col("count") <= SHARD_ROWS), several.where(F.col("count") > SHARD_ROWS)
-    shards = 1 + (few.agg(F.sum("count")).first()[0] or 0) // SHARD_ROWS
-    inner = (merged.join(few, "key", "semi").withColumn("shard", F.pmod(F.xxhash64("key"), F.lit(shards))).groupBy("shard")
-             .applyInArrow(_earlier_passages, "key long, digest binary, from int, length int, first_id long"))
-    found = stored(whole.unionByName(inner).unionByName(_earlier_strings(merged.join(many, "key", "semi"))), "repeat-found")
-    return (parts.select("doc_id", "key", "digest", "start").join(found, ["key", "digest"])
-            .where("first_id < doc_id").select("doc_id", (F.col("start") + F.col("from")).alias("start"), "length"))
+    docs = docs.where(F.col("doc_id").isNotNull() & (F.octet_length("text") >= LENGTH)).select(
+        F.col("doc_id").cast("long").alias("doc_id"), "text")
+
+    def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+        for _, p in _documents(batches):
+            # Each key once per document.
+            yield np.unique(p.text.astype(np.uint64) * np.uint64(size) + _key_hash(p.key) % np.uint64(size))
+
+    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+        for batch in batches:
+            yield _place_hash(batch["doc_id"].to_numpy(), batch["start"].to_numpy())
+
+    # Two passages begin in about as many bytes as a key's choice spans.
+    size = _bits_for(2 * (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // RUN)
+    shared = _bitmap(docs, keys, 2, size)
+    told = stored(_compared_as_a_whole(docs, shared), "repeat-passages")
+    whole, open_ = told.where("earlier").select("doc_id", "start", "length"), told.where("not earlier")
+    wanted = _bitmap(open_.select("doc_id", "start"), places, 1, _bits_for(4 * open_.count()))
+    common = np.array([r.common for r in open_.where("common is not null").select("common").distinct().collect()],
+                      np.int64).view(np.uint64)
+    shards = 1 + open_.where("common is null").count() // SHARD_ROWS
+
+    def chosen(ids: np.ndarray, p: Passages) -> np.ndarray:
+        use = np.flatnonzero(_is_set(shared.value, _key_hash(p.key)))
+        return use[_is_set(wanted.value, _place_hash(ids[p.text[use]], p.start[use]))]
+
+    def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for ids, p in _documents(batches):
+            use = chosen(ids, p)
+            use = use[~np.isin(p.key[use], common)]
+            offsets = np.r_[0, np.cumsum(p.length[use])].astype(np.int32)
+            data = p.data[ranges(p.at[use], p.length[use])]
+            part = pa.Array.from_buffers(pa.binary(), len(use), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(ids[p.text[use]]), pa.array((p.key[use] % np.uint64(shards)).astype(np.int64)),
+                 pa.array(p.start[use], pa.int32()), part], ["doc_id", "shard", "start", "part"])
+
+    inner = (docs.mapInArrow(parts, "doc_id long, shard long, start int, part binary")
+             .groupBy("shard").applyInArrow(_earlier_passages, "doc_id long, start int, length int"))
+    found = whole.unionByName(inner)
+    return found.unionByName(_string_by_string(docs, chosen, common)) if len(common) else found
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:
@@ -188,7 +330,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     Texts are compared as they are given, not as earlier removals leave them.
     """
     docs = docs.select("doc_id", "text")
-    spans = (repeated_ranges(docs).distinct().groupBy("doc_id")
+    spans = (repeated_ranges(docs).groupBy("doc_id")
              .agg(F.collect_list("start").alias("starts"), F.collect_list("length").alias("lengths")))
 
     @F.arrow_udf("removed array<struct<start: int, stop: int>>, kept binary")
@@ -197,7 +339,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
         for texts, starts, lengths in batches:
             removed, kept = [], []
             for text, a, n in zip(strings(texts), starts, lengths):
-                data = _bytes(text)
+                data = np.frombuffer((text or "").encode(), np.uint8)
                 gone = np.zeros(len(data) + 2, np.int64)
                 if a.is_valid:
                     first = np.asarray(a.values)
@@ -208,6 +350,6 @@ def without_repeats(docs: DataFrame) -> DataFrame:
                 kept.append(data[(np.cumsum(gone) == 0)[1:-1]].tobytes())
             yield pa.StructArray.from_arrays([pa.array(removed, span), pa.array(kept, pa.binary())], ["removed", "kept"])
 
-    joined = docs.join(stored(spans, "repeat-spans"), "doc_id", "left")
+    joined = docs.join(spans, "doc_id", "left")
     return joined.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
                          cut("text", "starts", "lengths").alias("c")).select("doc_id", "n_bytes", "c.*")

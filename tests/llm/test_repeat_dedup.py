@@ -70,6 +70,18 @@ def test_common_phrase_in_many_surroundings(spark, monkeypatch):
     assert got == expected(rows)
 
 
+def test_stores_places_and_not_passages(spark):
+    """What is kept between the steps is smaller than the made-up texts, though all of them share passages."""
+    r = random.Random(5)
+    passages = ["".join(r.choice("abcdefgh ") for _ in range(200)) for _ in range(300)]
+    rows = [(i, "".join(r.choice(passages)[r.randint(0, 60):] for _ in range(20))) for i in range(400)]
+    work = spark.conf.get("spark.checkpoint.dir").removeprefix("file:")
+    size = lambda: sum(os.path.getsize(os.path.join(d, f)) for d, _, files in os.walk(work) for f in files)
+    before = size()
+    assert without_repeats(spark.createDataFrame(rows, "doc_id long, text string")).count() == 400
+    assert 0 < size() - before < sum(len(t) for _, t in rows)
+
+
 def test_no_documents(spark):
     assert without_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
