@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import math
 import random
+from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from stockroom.llm import language_id, perplexity, quality_rules
 from stockroom.llm.text import documents_of
@@ -94,6 +97,63 @@ def test_perplexity_tells_noise_from_text(spark, docs):
     assert sum(kept[i] for i in range(240)) >= 235
 
 
+def plain_perplexities(trusted: list[str], texts: list[str]) -> list[float]:
+    """Modified Kneser-Ney smoothing of four characters, written with dictionaries."""
+    padded = lambda t: [("\n" * 3 + t + "\n")[i:i + 4] for i in range(len(t) + 1)]
+    levels = [Counter(g for t in trusted for g in padded(t))]
+    while len(next(iter(levels[-1]))) > 1:
+        levels.append(Counter(g[1:] for g in levels[-1]))
+    parts = []
+    for level in levels:
+        n = [max(1, sum(c == k for c in level.values())) for k in (1, 2, 3, 4)]
+        y = n[0] / (n[0] + 2 * n[1])
+        lost = [0] + [min(max(k - (k + 1) * y * n[k] / n[k - 1], 0.1), k - 0.1) for k in (1, 2, 3)]
+        total, free = Counter(), Counter()
+        for g, c in level.items():
+            total[g[:-1]] += c
+            free[g[:-1]] += lost[min(c, 3)]
+        parts.append((level, lost, total, free))
+
+    def probability(g: str) -> float:
+        if not g:
+            return 1 / (len(levels[-1]) + 1)
+        level, lost, total, free = parts[4 - len(g)]
+        below = probability(g[1:])
+        c = level[g]
+        return (c - lost[min(c, 3)] + free[g[:-1]] * below) / total[g[:-1]] if total[g[:-1]] else below
+
+    return [math.exp(-sum(math.log(probability(g)) for g in padded(t)) / (len(t) + 1)) for t in texts]
+
+
+@pytest.mark.parametrize("most", [0, 300, 1 << 20])
+def test_perplexity_equals_a_plain_model(spark, most):
+    # Random strings made up for the test, from 400 characters of several scripts.
+    r = random.Random(7)
+    letters = [chr(i) for i in [*range(32, 127), *range(0x400, 0x460), *range(0x4E00, 0x4ED0), 0x1F600]]
+    words = ["".join(r.choices(letters, k=r.randint(1, 5))) for _ in range(80)]
+    trusted = [" ".join(r.choices(words, k=30)) for _ in range(40)]
+    texts = trusted[:3] + [" ".join(r.choices(words, k=9)), "".join(r.choices(letters, k=70)), "\u05d0\u05d1" * 9, "a"]
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)] * 2 + [(None, None), (9, "")], "doc_id long, text string")
+    count = lambda t, n, other: perplexity.count_grams(t).selectExpr("context", "last", f"n {n}", f"0L {other}")
+    counts = count(spark.createDataFrame([(t,) for t in trusted], "text string"), "seen", "used").unionByName(count(rows, "used", "seen"))
+    model = perplexity.log_probabilities(counts.groupBy("context", "last").agg(F.sum("seen").alias("seen"), F.sum("used").alias("used")))
+    got = perplexity.perplexities(rows, model, most).collect()
+    want = plain_perplexities(trusted, texts)
+    assert len(got) == len(rows.collect())
+    assert all(x.perplexity == (pytest.approx(want[x.doc_id]) if x.doc_id in range(len(texts)) else None) for x in got)
+
+
+def test_perplexity_tells_rare_characters_apart(spark):
+    # Made-up text in an alphabet of 200 signs that follow one another in a fixed order, and the same signs shuffled.
+    r = random.Random(8)
+    signs = [chr(0x4E00 + i) for i in range(200)]
+    rows = [(i, "".join(signs[(i * 7 + k) % 200] for k in range(150)), "zh") for i in range(60)]
+    rows += [(100 + i, "".join(r.sample(signs, 150)), "zh") for i in range(5)]
+    every = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    got = perplexity.judge_by_perplexity(every, every.where("doc_id < 60").selectExpr("doc_id", "1 quality", "0 toxic")).collect()
+    assert {x.doc_id for x in got if x.kept} == set(range(60))
+
+
 def test_documents_of_given_ids(spark):
     rows = [(i if i % 50 else None, f"text {i}") for i in range(500)]
     wanted = spark.createDataFrame([(i,) for i in range(0, 900, 3)] + [(None,)], "doc_id long")
