@@ -37,6 +37,8 @@ SHARD_ROWS = 10_000
 BITS, PAGE = 1 << 29, 1 << 16
 #: Bit numbers that a task sorts at a time.
 HELD = 1 << 22
+#: Bytes that a suffix's first number holds.
+WORD_BYTES = 7
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -175,31 +177,57 @@ def _bitmap(rows: DataFrame, hashes: Callable[[Iterator[pa.RecordBatch]], Iterat
     return rows.sparkSession.sparkContext.broadcast(bitmap.ravel())
 
 
-def suffix_array(data: np.ndarray, ends: np.ndarray, depth: int = LENGTH) -> tuple[np.ndarray, np.ndarray]:
+def suffix_array(data: np.ndarray, ends: np.ndarray, depth: int = LENGTH, shortest: int = 1) -> tuple[np.ndarray, np.ndarray]:
     """Suffixes of the parts in ``data`` in order, each up to its part's end (``ends`` per byte),
     and the bytes that each has in common with the one before it.
 
-    Ranks by the first 1, 2, 4 ... bytes are refined until they tell all suffixes apart or take
-    in ``depth`` bytes; the same ranks then give the common lengths.  Suffixes that agree that
-    far stand in any order, and their common length is at least ``depth``.
+    Suffixes of fewer than ``shortest`` bytes are left out.  Ranks by the first 7 bytes, which fit into
+    a number, are put together by twos or threes until they take in ``depth`` bytes; the same ranks
+    then give the common lengths.  Suffixes that agree that far stand in any order, and their
+    common length is at least ``depth``.
     """
-    n, size = len(data), 1
-    place, levels = np.arange(n), [np.unique(data, return_inverse=True)[1].astype(np.int32) + 1]
-    while size < depth and levels[-1].max() < n:
-        rank = levels[-1]
-        after = np.where(place + size < ends, rank[np.minimum(place + size, n - 1)], 0)
-        levels.append(np.unique(rank * np.int64(n + 1) + after, return_inverse=True)[1].astype(np.int32) + 1)
-        size *= 2
-    order = np.argsort(levels[-1], kind="stable")
-    common = np.zeros(n, np.int64)
-    a, b = order[:-1].copy(), order[1:].copy()
-    left = np.minimum(ends[a] - a, ends[b] - b)
-    for level in range(len(levels) - 1, -1, -1):
-        at = np.flatnonzero(left >= 1 << level)
-        at = at[levels[level][a[at]] == levels[level][b[at]]]
-        a[at], b[at], left[at] = a[at] + (1 << level), b[at] + (1 << level), left[at] - (1 << level)
-        a, b = np.minimum(a, n - 1), np.minimum(b, n - 1)
-        common[at + 1] += 1 << level
+    n = len(data)
+    place, letters = np.arange(n), np.r_[data, np.zeros(WORD_BYTES, np.uint8)].astype(np.int64) + 1
+    words = np.zeros(n, np.int64)
+    for i in range(WORD_BYTES):
+        words = words << 9 | letters[i:i + n]
+    # Nine bits a byte leave 0 for what lies behind a part's end.
+    beyond = 9 * (WORD_BYTES - np.minimum(ends - place, WORD_BYTES))
+    words = words >> beyond << beyond
+    size, levels, at = WORD_BYTES, [np.unique(words, return_inverse=True)[1] + 1], place
+    sizes = [size]
+    while True:
+        rank, size = levels[-1], sizes[-1]
+        base = int(rank.max()) + 1
+        times = 3 if base**3 < 1 << 63 else 2
+        if size * times >= depth:
+            at = np.flatnonzero(ends - place >= shortest)
+        number = rank[at]
+        for i in range(1, times):
+            after = at + i * size
+            number = number * base + np.where(after < ends[at], rank[np.minimum(after, n - 1)], 0)
+        if size * times >= depth:
+            break
+        levels.append(np.unique(number, return_inverse=True)[1] + 1)
+        sizes.append(size * times)
+    sort = np.argsort(number)
+    order, number = at[sort], number[sort]
+    common = np.zeros(len(order), np.int64)
+    left = np.minimum.reduce([(ends[order] - order)[:-1], (ends[order] - order)[1:]])
+    equal = number[1:] == number[:-1]
+    common[1:][equal] = np.minimum(left[equal], size * times)
+    pair = np.flatnonzero(~equal)
+    a, b, left, shared = order[pair], order[pair + 1], left[pair], np.zeros(len(pair), np.int64)
+    for size, rank in zip(reversed(sizes), reversed(levels)):
+        for _ in range(2):
+            same = np.flatnonzero(left - shared >= size)
+            same = same[rank[a[same] + shared[same]] == rank[b[same] + shared[same]]]
+            shared[same] += size
+    open_ = np.flatnonzero(shared < left)
+    differ = words[a[open_] + shared[open_]] ^ words[b[open_] + shared[open_]]
+    alike = WORD_BYTES - np.searchsorted(1 << 9 * np.arange(WORD_BYTES), differ, "right")
+    shared[open_] = np.minimum(shared[open_] + alike, left[open_])
+    common[pair + 1] = shared
     return order, common
 
 
@@ -218,10 +246,10 @@ def _earlier_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
     stops = np.cumsum(lengths)
     part_of = np.repeat(np.arange(len(parts)), lengths)
     owner = table["doc_id"].to_numpy()[part_of]
-    order, common = suffix_array(data, stops[part_of])
+    order, common = suffix_array(data, stops[part_of], shortest=LENGTH)
     opens = np.flatnonzero(common < LENGTH)
-    first = np.empty(len(data), np.int64)
-    first[order] = np.repeat(np.minimum.reduceat(owner[order], opens), np.diff(np.r_[opens, len(data)]))
+    first = owner.copy()
+    first[order] = np.repeat(np.minimum.reduceat(owner[order], opens), np.diff(np.r_[opens, len(order)]))
     at = np.flatnonzero(first < owner)
     new = np.flatnonzero(np.r_[True, (np.diff(at) != 1) | (part_of[at[1:]] != part_of[at[:-1]])][:len(at)])
     own = part_of[at[new]]

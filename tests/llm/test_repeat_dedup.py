@@ -94,3 +94,16 @@ def test_suffix_array_and_common_lengths():
     suffixes = [data[i:ends[i]].tobytes() for i in order]
     assert suffixes == sorted(suffixes)
     assert common[1:].tolist() == [len(os.path.commonprefix(p)) for p in zip(suffixes, suffixes[1:])]
+
+
+def test_suffix_array_without_short_suffixes():
+    r = random.Random(5)
+    parts = [bytes(r.choices(b"\x00ab", k=r.randint(0, 90))) for _ in range(60)] + [b"ab" * 40, b"\x00" * 70]
+    data = np.frombuffer(b"".join(parts), np.uint8)
+    ends = np.repeat(np.cumsum([len(p) for p in parts]), [len(p) for p in parts])
+    order, common = suffix_array(data, ends, shortest=50)
+    suffixes = [data[i:ends[i]].tobytes() for i in order]
+    assert sorted(order) == [i for i in range(len(data)) if ends[i] - i >= 50]
+    assert [s[:50] for s in suffixes] == sorted(s[:50] for s in suffixes)
+    shared = [len(os.path.commonprefix(p)) for p in zip(suffixes, suffixes[1:])]
+    assert np.minimum(common[1:], 50).tolist() == [min(n, 50) for n in shared]
