@@ -47,9 +47,13 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The token ids of every document, and whether decoding them gives its text back."""
+    """The token ids of every document, and whether decoding them gives its text back.
+
+    The ids are written before they are decoded, so that a task never needs the memory of an
+    encoding and a decoding Python worker at once.
+    """
     tokenizer = jobs.tokenizer_file("byte_bpe_50k.json")
-    encoded = docs.select("doc_id", "lang", "source", "text", bpe.encoder(tokenizer)("text").alias("ids"))
+    encoded = stored(docs.select("doc_id", "lang", "source", "text", bpe.encoder(tokenizer)("text").alias("ids")), "encoded")
     restored = bpe.decoder(tokenizer)("ids") == F.coalesce("text", F.lit(""))
     return encoded.select("doc_id", "lang", "source", "ids", F.size("ids").alias("n_tokens"), restored.alias("restored"))
 

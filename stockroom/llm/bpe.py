@@ -41,20 +41,36 @@ def _byte_letters() -> dict[str, int]:
     return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
-class Vocabulary:
-    """The tokens and merges of a tokenizer file, as arrays, and the encoding of single words."""
+class Tokens:
+    """The bytes of a tokenizer file's tokens, which is all that decoding needs."""
 
     def __init__(self, content: bytes):
-        spec = json.loads(content)
+        self._read(json.loads(content))
+
+    def _read(self, spec: dict) -> dict[int, bytes]:
         letters = _byte_letters()
         ids = spec["model"]["vocab"]
         tokens = {i: bytes(map(letters.__getitem__, t)) for t, i in ids.items()}
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         tokens |= {i: t.encode() for t, i in self.special.items()}
-        size = max(tokens) + 1
-        self.bytes = np.frombuffer(b"".join(tokens.get(i, b"") for i in range(size)), np.uint8)
-        self.byte_lengths = np.array([len(tokens.get(i, b"")) for i in range(size)])
+        self.size = max(tokens) + 1
+        self.bytes = np.frombuffer(b"".join(tokens.get(i, b"") for i in range(self.size)), np.uint8)
+        self.byte_lengths = np.array([len(tokens.get(i, b"")) for i in range(self.size)])
         self.byte_starts = np.cumsum(self.byte_lengths) - self.byte_lengths
+        return tokens
+
+    def text(self, tokens: np.ndarray) -> str:
+        tokens = tokens[(tokens >= 0) & (tokens < self.size)]
+        data = self.bytes[ranges(self.byte_starts[tokens], self.byte_lengths[tokens])]
+        return data.tobytes().decode("utf-8", "replace")
+
+
+class Vocabulary(Tokens):
+    """The tokens and merges of a tokenizer file, as arrays, and the encoding of single words."""
+
+    def __init__(self, content: bytes):
+        spec = json.loads(content)
+        tokens, ids, size = self._read(spec), spec["model"]["vocab"], self.size
         self.of_byte = np.zeros(256, np.int64)
         for i, t in tokens.items():
             if len(t) == 1:
@@ -65,7 +81,7 @@ class Vocabulary:
         self.left, self.right, self.rank = np.full(size, -1), np.full(size, -1), np.full(size, -1)
         self.left[self.made], self.right[self.made], self.rank[self.made] = a, b, np.arange(len(pairs))
         self.key_ranks = np.argsort(a * size + b)
-        self.size, self.keys = size, (a * size + b)[self.key_ranks]
+        self.keys = (a * size + b)[self.key_ranks]
         # Tokens that merging never reaches can't be proposed.
         made = np.flatnonzero(self.rank >= 0)
         reached = np.ones(size, bool)
@@ -159,17 +175,17 @@ class Vocabulary:
         firsts[redo], counts[redo] = len(ids) + np.cumsum(lengths) - lengths, lengths
         return np.concatenate([ids, exact])[ranges(firsts, counts)], counts
 
-    def text(self, tokens: np.ndarray) -> str:
-        tokens = tokens[(tokens >= 0) & (tokens < self.size)]
-        data = self.bytes[ranges(self.byte_starts[tokens], self.byte_lengths[tokens])]
-        return data.tobytes().decode("utf-8", "replace")
-
 
 @lru_cache(maxsize=2)
 def vocabulary(content: bytes) -> Vocabulary:
     return Vocabulary(content)
 
 
+@lru_cache(maxsize=2)
+def tokens_only(content: bytes) -> Tokens:
+    return Tokens(content)
+
+
 class _Numbers(dict):
     """Numbers its keys in the order in which they are first looked up."""
 
@@ -254,7 +270,7 @@ def decoder(tokenizer_file: str):
 
     @F.arrow_udf("string")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        vocab = vocabulary(content)
+        vocab = tokens_only(content)
         for batch in batches:
             for at in range(0, len(batch), 256):
                 yield pa.array([vocab.text(np.asarray(ids.values.drop_null()) if ids.is_valid else np.empty(0, int))

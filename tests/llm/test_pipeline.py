@@ -29,3 +29,13 @@ def test_one_of_each_group_keeps_rows_without_id(spark):
     got = corpus_pipeline.one_of_each_group(spark, spark.createDataFrame(rows, SCHEMA), "")
     ids = [r.doc_id for r in got.collect()]
     assert 1 in ids and 2 not in ids and len(ids) == len(set(ids)) and got.columns == SCHEMA.replace(",", "").split()[::2]
+
+
+def test_token_ids_are_decoded_after_all_are_encoded(spark):
+    # Made-up rows, one of them without a text.
+    docs = spark.createDataFrame([(1, "one two", "en", "a", 7), (1, "one two", "en", "a", 7), (None, None, None, None, None)], SCHEMA)
+    got = corpus_pipeline.token_ids(spark, docs, "")
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1  # each one is a Python worker in every task
+    rows = sorted((r.doc_id or 0, r.n_tokens, r.restored) for r in got.collect())
+    assert rows == [(0, 0, True), (1, 2, True), (1, 2, True)]
