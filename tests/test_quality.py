@@ -107,3 +107,14 @@ def test_keys_alike_but_for_case_and_trailing_spaces(spark):
     notes = ["AB-1", "ab-1", "ab-1  ", "ÅB-1", "åB-1", " AB-1", "ab-1", "CD-1", "CD-1"]
     lines = spark.createDataFrame([(i, n, None, 1, "x", 1) for i, n in enumerate(notes)], S.DELIVERIES.schema)
     assert {tuple(r)[1:] for r in quality.alike_keys(lines, "deliveries").collect()} == {("ab-1|1|x", 3, 4), ("åb-1|1|x", 2, 2)}
+
+
+def test_repeated_keys_are_found_with_one_shuffle(spark):
+    # Made-up customers: a repeated row, two rows that share a key, and two without one.
+    names = [(1, "A"), (1, "A"), (2, "B"), (2, "C"), (None, "D"), (None, "E"), (3, "F")]
+    rows = [(i, n, "X", None, "Street", None) for i, n in names]
+    raw = spark.createDataFrame(rows, S.spec("customers").schema)
+    flagged = quality.flag_rows(raw.repartition("id").distinct(), "customers", {})
+    assert flagged._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert sorted((r.first_name, r._fail_primary_key) for r in flagged.collect()) == [
+        ("A", False), ("B", True), ("C", True), ("D", False), ("E", False), ("F", False)]
