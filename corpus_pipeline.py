@@ -7,11 +7,11 @@ stage that fails can be run again without those before it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockroom.llm import bpe, jobs, language_id, line_dedup, mixing, near_dedup
-from stockroom.llm.text import stored
+from stockroom.llm.text import stored, text_or_empty
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -50,14 +50,20 @@ def token_ids(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The token ids of every document, and whether decoding them gives its text back.
 
     The ids are written before they are decoded, so that a task never needs the memory of an
-    encoding and a decoding Python worker at once.
+    encoding and a decoding Python worker at once.  A digest of the text goes with them instead of
+    the text, so that decoding tasks hold only the texts they make.
     """
     tokenizer = jobs.tokenizer_file("byte_bpe_50k.json")
-    encoded = stored(docs.select("doc_id", "lang", "source", "text", bpe.encoder(tokenizer)("text").alias("ids")), "encoded")
-    restored = bpe.decoder(tokenizer)("ids") == F.coalesce("text", F.lit(""))
+    encoded = stored(docs.select("doc_id", "lang", "source", _digest(text_or_empty(F.col("text"))).alias("digest"),
+                                 bpe.encoder(tokenizer)("text").alias("ids")), "encoded")
+    restored = _digest(bpe.decoder(tokenizer)("ids")) == F.col("digest")
     return encoded.select("doc_id", "lang", "source", "ids", F.size("ids").alias("n_tokens"), restored.alias("restored"))
 
 
+def _digest(text: Column) -> Column:
+    return F.sha2(text.cast("binary"), 256)
+
+
 STAGES = [
     ("language", known_language),
     ("boilerplate lines", without_boilerplate),

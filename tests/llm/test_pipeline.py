@@ -39,3 +39,11 @@ def test_token_ids_are_decoded_after_all_are_encoded(spark):
     assert plan.count("ArrowEvalPython") == 1  # each one is a Python worker in every task
     rows = sorted((r.doc_id or 0, r.n_tokens, r.restored) for r in got.collect())
     assert rows == [(0, 0, True), (1, 2, True), (1, 2, True)]
+
+
+def test_decoding_reads_no_texts(spark):
+    # Made-up rows; a text must come back with its spaces, letters and line ends.
+    docs = spark.createDataFrame([(1, " two  spaces\r\n", "en", "a", 14), (2, "åäö 漢字 🙂", None, "b", 8), (3, "", "en", "b", 0)], SCHEMA)
+    got = corpus_pipeline.token_ids(spark, docs, "")
+    assert "text:string" not in got._jdf.queryExecution().executedPlan().toString()
+    assert {r.doc_id: r.restored for r in got.collect()} == {1: True, 2: True, 3: True}
