@@ -1,7 +1,8 @@
 """The stock of every store at the end of each month, read through one live view.
 
 Each month's requests are applied to the stock that the month before left, and the result is a new
-version of the stock table.  The view is made once, before the first month; it follows the newest
+version of the stock table.  One pass over all requests finds the months for which each stock row
+holds; every version is written from that.  The view is made once, before the first month; it follows the newest
 published version, so the same query gives the figures of month after month.
 """
 
@@ -11,7 +12,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from stockroom.operators import transfers
+from stockroom.operators import stock_history, transfers
 from stockroom.plans import report_views
 from stockroom.sources.published import Published
 from stockroom.sources.tables import is_complete
@@ -32,22 +33,22 @@ def monthly_store_stock(spark: SparkSession, tables: Mapping[str, DataFrame], da
         stock.publish("start")
     lines = f"(SELECT store_id, isbn, quantity FROM {stock.relation('lines')} WHERE kind = 'stock')"
     report_views.register_live_view(spark, data_dir, VIEW, report_views.store_values, {}, {"stores_inventory": lines})
+    if not is_complete(spark, f"{target}/history"):
+        start = transfers.stock_after(spark, stock.folder("lines", "start"))
+        stock_history.history(start, requests, tables["stores"]).write.mode("overwrite").parquet(f"{target}/history")
+    held = spark.read.schema(stock_history.SCHEMA).parquet(f"{target}/history")
     month = F.trunc("requested_at", "month")
-    before = "start"
     # One row per month comes to the driver, not one per request.
-    for (first_day,) in requests.select(month.alias("month")).distinct().orderBy("month").collect():
+    months = requests.select(month.alias("month")).distinct().orderBy("month").collect()
+    for (first_day,) in months:
         figures = f"{target}/figures/month={first_day}"
         if not is_complete(spark, figures):
-            # A range of the request time, unlike its month, is compared with the files' statistics.
-            end = F.add_months(F.lit(first_day), 1).cast("timestamp_ntz")
-            within = (F.col("requested_at") >= F.lit(first_day).cast("timestamp_ntz")) & (F.col("requested_at") < end)
-            transfers.run_moves(spark, transfers.stock_after(spark, stock.folder("lines", before)), requests.where(within),
-                                tables["stores"], stock.folder("lines", str(first_day)))
+            number = first_day.year * 12 + first_day.month if first_day else stock_history.START
+            stock.write("lines", str(first_day), stock_history.at_end_of(held, number), "kind")
             stock.publish(str(first_day))
             spark.table(VIEW).write.mode("overwrite").parquet(figures)
-        before = str(first_day)
     schema = "store_id long, name string, stock_lines long, copies long, stock_value decimal(38,4), month date"
-    if before == "start":
+    if not months:
         return spark.createDataFrame([], schema).select("month", "store_id", "name", "stock_lines", "copies", "stock_value")
     return spark.read.schema(schema).parquet(f"{target}/figures").select(
         "month", "store_id", "name", "stock_lines", "copies", "stock_value")

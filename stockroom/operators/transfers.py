@@ -281,8 +281,8 @@ def prepared_requests(requests: DataFrame, stores: DataFrame, dedupe: bool = Tru
             .withColumn("dest_known", F.coalesce("dest_known", F.lit(False))))
 
 
-def move_fold(stock: DataFrame, requests: DataFrame, stores: DataFrame,
-              partitions: int | None = None) -> DataFrame:
+def move_fold(stock: DataFrame, requests: DataFrame, stores: DataFrame, partitions: int | None = None,
+              fold=fold_partition, schema: T.StructType | str = FOLD_SCHEMA, period: str | None = None) -> DataFrame:
     """The batch of moves as one plan: tagged stock, quarantine and outcome rows.
 
     Stock rows and requests share one shuffle by a bucket of ISBNs; within
@@ -290,17 +290,22 @@ def move_fold(stock: DataFrame, requests: DataFrame, stores: DataFrame,
     satisfies the ordering the grouped function needs, so Spark adds no
     second sort.  Each ISBN's rows are contiguous, and ``fold_partition``
     folds a bucket's ISBNs one after another in a single streaming pass.
+
+    Another ``fold`` with its own ``schema`` can take its place.  With ``period``, a column of the
+    requests, an ISBN's requests come period after period, and in seq order within each.
     """
     req = prepared_requests(requests, stores, dedupe=False)
+    periods = [period] if period else []
     stock_rows = stock.select(
         "isbn", F.lit(STOCK_KIND).alias("kind"), F.col("store_id").cast("long").alias("store_id"),
         F.col("quantity").cast("int").alias("quantity"), F.lit(None).cast("long").alias("seq"),
         F.lit(None).cast("long").alias("from_store_id"),
-        F.lit(None).cast("long").alias("to_store_id"), F.lit(None).cast("boolean").alias("dest_known"))
+        F.lit(None).cast("long").alias("to_store_id"), F.lit(None).cast("boolean").alias("dest_known"),
+        *[F.lit(None).cast("int").alias(p) for p in periods])
     req_rows = req.select(
         "isbn", F.lit(REQUEST_KIND).alias("kind"), F.lit(None).cast("long").alias("store_id"),
         F.col("quantity").cast("int").alias("quantity"), "seq", "from_store_id", "to_store_id",
-        "dest_known")
+        "dest_known", *periods)
     both = stock_rows.unionByName(req_rows)
     parts = partitions or int(both.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # Group by a bucket of ISBNs rather than by ISBN: the grouped operator makes
@@ -313,8 +318,8 @@ def move_fold(stock: DataFrame, requests: DataFrame, stores: DataFrame,
     bucket = F.pmod(F.xxhash64("isbn"), F.lit(parts)).cast("int")
     ordered = (both.withColumn("_bucket", bucket)
                .repartitionById(parts, F.col("_bucket"))
-               .sortWithinPartitions("_bucket", "isbn", "kind", "seq", "store_id", "quantity"))
-    return ordered.groupBy("_bucket").applyInArrow(fold_partition, FOLD_SCHEMA)
+               .sortWithinPartitions("_bucket", "isbn", "kind", *periods, "seq", "store_id", "quantity"))
+    return ordered.groupBy("_bucket").applyInArrow(fold, schema)
 
 
 # ---------------------------------------------------------------------------

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections import defaultdict
+from datetime import datetime
 from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
 
 from stockroom import jobs
-from stockroom.operators import monthly_stock, nightly, quality
+from stockroom.operators import monthly_stock, nightly, quality, stock_history
 from stockroom.sources.published import Published
 from stockroom.sources.tables import Tables
 from tests.move_replay import replay
@@ -61,6 +62,23 @@ def test_every_month_matches_a_replay(spark, small_dir, tmp_path):
     assert again.count() == sum(map(len, got.values()))
 
 
+def test_one_pass_finds_the_months_for_which_each_stock_row_holds(spark):
+    stock = spark.createDataFrame([(1, "a", 2), (2, "a", 1), (3, "b", None), (3, "c", 1), (3, "c", 2)],
+                                  "store_id long, isbn string, quantity int")
+    # January moves all copies to store 2, February moves them back, March moves one there and back.
+    moves = [(1, 1, 1, 2, 2), (2, 2, 2, 1, 3), (2, 2, 2, 1, 3), (3, 3, 1, 2, 1), (4, 3, 2, 1, 1), (5, 3, 3, 1, 9)]
+    requests = spark.createDataFrame([(seq, datetime(2026, m, 5), a, b, "a", n) for seq, m, a, b, n in moves],
+                                     "seq long, requested_at timestamp_ntz, from_store_id long, to_store_id long, isbn string, quantity int")
+    rows = stock_history.history(stock, requests, spark.createDataFrame([(1,), (2,), (3,)], "id long")).localCheckpoint()
+    january = 2026 * 12 + 1
+    held = {(r.store_id, r.isbn, r.quantity, r.since, r.until) for r in rows.where("kind = 'stock'").collect()}
+    assert held == {(1, "a", 2, 0, january), (2, "a", 1, 0, january), (2, "a", 3, january, january + 1),
+                    (1, "a", 3, january + 1, stock_history.OPEN), (3, "b", None, 0, stock_history.OPEN)}
+    march = stock_history.at_end_of(rows, january + 2).collect()
+    assert {(r.seq, r.status) for r in march if r.kind == "outcome"} == {(3, "moved"), (4, "moved"), (5, "insufficient_stock")}
+    assert {(r.store_id, r.isbn, r.quantity) for r in march if r.kind == "quarantine"} == {(3, "c", 1), (3, "c", 2)}
+
+
 def test_no_requests_no_months(spark, small_dir, tmp_path):
     tables = Tables(spark, small_dir)
     none = tables.with_table("move_requests", tables["move_requests"].limit(0))
